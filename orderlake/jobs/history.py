@@ -240,3 +240,11 @@ def gold_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.history_checks(replayed(spark, data_dir).customers(standard=False))
+
+
+def gold_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the three gold tables from the stored silver tables of the latest run, then gate."""
+    from orderlake.plans.stages import gold_stage_run as run_gold
+
+    r = replayed(spark, data_dir)
+    return run_gold(spark, r.store, latest_run(spark, data_dir))

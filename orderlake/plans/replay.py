@@ -42,7 +42,7 @@ class RunInputs:
         return self.store.read("fact_sources").where(F.col("run_no") == run_no).select(*FACT_COLUMNS)
 
     def products(self) -> DataFrame:
-        return self.store.read("products_dimension")
+        return self.store.read("silver_products")
 
 
 def stage_run_inputs(spark: SparkSession, data_dir: str, store: TableStore) -> RunInputs:
@@ -56,15 +56,15 @@ def stage_run_inputs(spark: SparkSession, data_dir: str, store: TableStore) -> R
     snaps = customer_snapshots(X.customers(spark, data_dir), runs_df)
     if not store.exists("customer_snapshots"):
         store.write(snaps, "customer_snapshots", 0, replace_schema=True)
-    if not store.exists("products_dimension"):
-        store.write(products_dimension(X.catalog(spark, data_dir)), "products_dimension", 0, replace_schema=True)
+    if not store.exists("silver_products"):
+        store.write(products_dimension(X.catalog(spark, data_dir)), "silver_products", 0, replace_schema=True)
     if not store.exists("fact_sources"):
         facts = order_fact_build(
             X.orders(spark, data_dir),
             X.order_items(spark, data_dir),
             payments_per_order(X.payments(spark, data_dir), by_run=True),
             store.read("customer_snapshots").select("run_no", "customer_id"),
-            store.read("products_dimension"),
+            store.read("silver_products"),
             by_run=True,
         )
         store.write(facts.repartition("run_no"), "fact_sources", 0, replace_schema=True)
