@@ -48,20 +48,21 @@ def latest_headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_lines_latest(orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_lines_latest(orders: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each order as last delivered: its latest header joined to that run's lines.
 
     Lines of earlier deliveries, late lines, lines of unknown orders and
     orders without lines in their latest run give no row, so a re-sent order
     replaces its earlier delivery. Repeated lines are kept. The join key is
     the order id alone, the partitioning the header dedup already has, and
-    the run number is a join condition.
+    the run number is a join condition. ``keep`` names extra item columns to
+    carry through.
     """
     headers = latest_headers(orders).select(
         "order_id", F.col("run_no").alias("_run"), "customer_id", "purchase_ts", "approved_ts"
     )
     lines = items.select(
-        "order_id", "run_no", "product_id", "seller_id", "price", "shipping_charges"
+        "order_id", "run_no", "product_id", "seller_id", "price", "shipping_charges", *keep
     )
     joined = headers.join(
         lines,
@@ -78,6 +79,7 @@ def order_lines_latest(orders: DataFrame, items: DataFrame) -> DataFrame:
         "seller_id",
         "price",
         "shipping_charges",
+        *keep,
     )
 
 

@@ -58,9 +58,22 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed(spark, data_dir, "shop_order_items").select(
-        "order_id", "product_id", "seller_id", "price", "shipping_charges", "run_no"
+def order_items(spark: SparkSession, data_dir: str, with_line_uid: bool = False) -> DataFrame:
+    """Order lines of every run; ``line_uid`` identifies each delivered row.
+
+    The identity is a hash of the file and the row's position in it, so
+    identical repeated lines still get their own identity, stable across
+    reruns over the same files.
+    """
+    raw = read_raw(spark, data_dir, "shop_order_items")
+    extra = []
+    if with_line_uid:
+        raw = raw.withColumn(
+            "line_uid", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        )
+        extra = ["line_uid"]
+    return parse_fields(raw, "shop_order_items").select(
+        "order_id", "product_id", "seller_id", "price", "shipping_charges", "run_no", *extra
     )
 
 
