@@ -19,11 +19,7 @@ from orderlake.jobs.extract_sql import (
     with_ctes,
 )
 from orderlake.operators import analytics as A
-from orderlake.operators.cleanse import (
-    customer_snapshots,
-    latest_customer_rows,
-    products_dimension,
-)
+from orderlake.operators.cleanse import latest_customer_rows, products_dimension
 from orderlake.operators.facts import LINE_COLUMNS, latest_payments
 from orderlake.operators.facts import order_lines_latest as build_lines
 from orderlake.sources import extracts as X
@@ -39,8 +35,7 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of the standard customer history, taken from the latest snapshots."""
-    snaps = customer_snapshots(X.customers(spark, data_dir), X.extract_runs(spark, data_dir))
-    return latest_customer_rows(snaps)
+    return latest_customer_rows(X.customers(spark, data_dir))
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,26 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def clean_customers(customers: DataFrame) -> DataFrame:
+    """Customer rows with an id, city and state normalised."""
+    return customers.where(F.col("customer_id").isNotNull()).select(
+        "run_no",
+        "customer_id",
+        "customer_zip_code_prefix",
+        normalize_text("customer_city").alias("customer_city"),
+        normalize_text("customer_state").alias("customer_state"),
+    )
+
+
+def snapshot_order() -> list[Column]:
+    """The snapshot's tie-break: zip prefix, city, state, ascending with NULLs last."""
+    return [
+        F.col("customer_zip_code_prefix").asc_nulls_last(),
+        F.col("customer_city").asc_nulls_last(),
+        F.col("customer_state").asc_nulls_last(),
+    ]
+
+
 def customer_snapshots(customers: DataFrame, runs: DataFrame) -> DataFrame:
     """The cleansed customer snapshot of every run at once.
 
@@ -32,22 +52,7 @@ def customer_snapshots(customers: DataFrame, runs: DataFrame) -> DataFrame:
     Output: run_no, customer_id, customer_zip_code_prefix, customer_city,
     customer_state, start_date, end_date, is_current.
     """
-    clean = customers.where(F.col("customer_id").isNotNull()).select(
-        "run_no",
-        "customer_id",
-        "customer_zip_code_prefix",
-        normalize_text("customer_city").alias("customer_city"),
-        normalize_text("customer_state").alias("customer_state"),
-    )
-    first = dedup_first(
-        clean,
-        ["run_no", "customer_id"],
-        [
-            F.col("customer_zip_code_prefix").asc_nulls_last(),
-            F.col("customer_city").asc_nulls_last(),
-            F.col("customer_state").asc_nulls_last(),
-        ],
-    )
+    first = dedup_first(clean_customers(customers), ["run_no", "customer_id"], snapshot_order())
     # One row per scheduled run: a small, bounded table.
     dates = F.broadcast(runs.select("run_no", F.col("run_date").alias("start_date")))
     return first.join(dates, "run_no", "inner").select(
@@ -77,18 +82,20 @@ def customer_snapshot(snapshots: DataFrame, run_no: int) -> DataFrame:
     return snapshots.where(F.col("run_no") == run_no).select(*SNAPSHOT_COLUMNS)
 
 
-def latest_customer_rows(snapshots: DataFrame) -> DataFrame:
-    """Each customer's values in the latest run whose snapshot holds them.
+def latest_customer_rows(customers: DataFrame) -> DataFrame:
+    """Each customer's snapshot values in the latest run that holds them.
 
     In the standard type-2 history a changed customer gets its successor in
     the same run, and an unchanged one already equals the snapshot, so these
-    are exactly the current rows of that history after the last run. Computing
-    them directly takes one shuffle instead of a replay of every merge.
-    Output: customer_id, customer_city, customer_state, start_date of the run.
+    are exactly the current rows of that history after the last run. One
+    window per customer, ordered by run descending and then by the snapshot's
+    own tie-break, gives them in a single shuffle instead of a replay of every
+    merge. ``customers`` holds parsed rows with ``run_no``.
+    Output: customer_id, customer_city, customer_state, run_no.
     """
-    return dedup_first(snapshots, ["customer_id"], [F.col("run_no").desc()]).select(
-        "customer_id", "customer_city", "customer_state", "run_no"
-    )
+    return dedup_first(
+        clean_customers(customers), ["customer_id"], [F.col("run_no").desc(), *snapshot_order()]
+    ).select("customer_id", "customer_city", "customer_state", "run_no")
 
 
 def products_dimension(catalog: DataFrame) -> DataFrame:

@@ -48,15 +48,23 @@ def latest_headers(orders: DataFrame) -> DataFrame:
     )
 
 
+def _same_order_same_run(headers: DataFrame, rows: DataFrame):
+    """Join on the order id, checking the run as a residual condition.
+
+    Written as a difference, the run check is not taken as a second join key,
+    so the join keeps the order-id partitioning of the header dedup instead of
+    shuffling the headers again by (order id, run).
+    """
+    return (headers.order_id == rows.order_id) & ((rows.run_no - headers._run) == 0)
+
+
 def order_lines_latest(orders: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each order as last delivered: its latest header joined to that run's lines.
 
     Lines of earlier deliveries, late lines, lines of unknown orders and
     orders without lines in their latest run give no row, so a re-sent order
-    replaces its earlier delivery. Repeated lines are kept. The join key is
-    the order id alone, the partitioning the header dedup already has, and
-    the run number is a join condition. ``keep`` names extra item columns to
-    carry through.
+    replaces its earlier delivery. Repeated lines are kept. ``keep`` names
+    extra item columns to carry through.
     """
     headers = latest_headers(orders).select(
         "order_id", F.col("run_no").alias("_run"), "customer_id", "purchase_ts", "approved_ts"
@@ -64,11 +72,7 @@ def order_lines_latest(orders: DataFrame, items: DataFrame, keep: tuple[str, ...
     lines = items.select(
         "order_id", "run_no", "product_id", "seller_id", "price", "shipping_charges", *keep
     )
-    joined = headers.join(
-        lines,
-        (headers.order_id == lines.order_id) & (headers._run == lines.run_no),
-        "inner",
-    )
+    joined = headers.join(lines, _same_order_same_run(headers, lines), "inner")
     return joined.select(
         headers.order_id,
         lines.run_no,
@@ -92,11 +96,7 @@ def latest_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     headers = latest_headers(orders).select(
         "order_id", F.col("run_no").alias("_run"), "purchase_ts"
     )
-    return headers.join(
-        payments,
-        (headers.order_id == payments.order_id) & (headers._run == payments.run_no),
-        "inner",
-    ).select(
+    return headers.join(payments, _same_order_same_run(headers, payments), "inner").select(
         headers.order_id,
         payments.run_no,
         "purchase_ts",

@@ -8,6 +8,7 @@ before the next run reads it, which also cuts the lineage of the plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,18 +132,34 @@ class Replay:
 
 
 def replay_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> Replay:
-    """Replay every run: both customer histories and the order fact, in run order."""
+    """Replay every run: both customer histories and the order fact, each in run order.
+
+    The three chains share no table, so they run concurrently as separate
+    Spark jobs; within a chain each run waits for the state of the one before.
+    """
     store = store or TableStore(spark, new_work_dir(spark, "replay"))
     inputs = stage_run_inputs(spark, data_dir, store)
     replay = Replay(store, inputs)
-    for k in inputs.runs:
-        snap = inputs.snapshot(k)
-        merge_customer_run(store, snap, k, inputs.run_dates[k], "silver_customers", standard=False)
-        merge_customer_run(store, snap, k, inputs.run_dates[k], "silver_customers_standard", standard=True)
-        try:
-            merge_fact_run(store, inputs.fact_source(k), k)
-        except AmbiguousMergeError as err:
-            replay.fact_failures[k] = str(err)
+
+    def customers(table: str, standard: bool) -> None:
+        for k in inputs.runs:
+            merge_customer_run(store, inputs.snapshot(k), k, inputs.run_dates[k], table, standard=standard)
+
+    def fact() -> None:
+        for k in inputs.runs:
+            try:
+                merge_fact_run(store, inputs.fact_source(k), k)
+            except AmbiguousMergeError as err:
+                replay.fact_failures[k] = str(err)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        chains = [
+            pool.submit(customers, "silver_customers", False),
+            pool.submit(customers, "silver_customers_standard", True),
+            pool.submit(fact),
+        ]
+        for c in chains:
+            c.result()
     return replay
 
 
