@@ -1,4 +1,4 @@
-"""DuckDB statements of the parsed extracts, shared by the reference SQL of the jobs.
+"""DuckDB statements of the parsed extracts, shared by the SQL statements of the jobs.
 
 ``PARSED_EXTRACTS`` parses the raw text columns by the load field rules;
 ``CURRENT_LINES`` states current order lines; ``CUSTOMER_SNAPSHOTS`` and

@@ -118,7 +118,7 @@ FROM base"""
 
 
 def customers_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer history after every run, merged as the reference merge does.
+    """The stored customer history after every run, under the deferred-successor merge.
 
     A changed customer's current row is closed without a successor; the
     successor opens in a later run that holds the customer. The change test is

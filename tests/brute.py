@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the replays, used as brute-force references in tests.
+"""Plain-Python restatements of the replays, used as brute-force checks in tests.
 
 Inputs come from DuckDB over the raw tables; the merges are loops over dicts.
 """

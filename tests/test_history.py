@@ -33,7 +33,7 @@ def _three_loads(spark, **opts):
     return scd2_merge(dim, _snap(spark, LOAD2, D3), D3, **opts)
 
 
-def test_reference_merge_golden(spark):
+def test_deferred_successor_merge_golden(spark):
     got = spark_rows(_three_loads(spark))
     expected = [
         ("c1", "ALTON", "AA", D1, D2, False),
@@ -59,7 +59,7 @@ def test_standard_merge_golden(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_reference_history_matches_brute_force(spark, which, sf01, odd):
+def test_deferred_history_matches_brute_force(spark, which, sf01, odd):
     d = {"sf0.01": sf01, "odd": odd}[which]
     got = spark_rows(H.customers_scd2_history(spark, d))
     same_rows(got, rows_of(brute.history(d, standard=False)))
