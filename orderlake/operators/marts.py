@@ -24,47 +24,69 @@ def _payment(fact: DataFrame, payment: str) -> DataFrame:
     raise ValueError(f"payment must be 'per_item' or 'allocated', not {payment!r}")
 
 
-def _sums(payment_name: str):
+MEASURES = ("item_revenue", "shipping_charges", "total_payment_value")
+
+
+def cast_measures(df: DataFrame, cols=MEASURES) -> DataFrame:
+    """Makes the fact's money columns double; a no-op Catalyst removes when they already are."""
+    return df.withColumns({c: F.col(c).cast("double") for c in cols})
+
+
+def money_sum(c: str, exact: bool = False):
+    """Sum of a money column; with ``exact`` it adds cents as DECIMAL(18,2), so the
+    total does not depend on the order of addition, and returns it as double."""
+    if exact:
+        return F.sum(F.col(c).cast("decimal(18,2)")).cast("double")
+    return F.sum(c)
+
+
+def _sums(payment_name: str, exact: bool = False):
     return [
-        F.sum("item_revenue").alias("total_revenue"),
-        F.sum("shipping_charges").alias("total_shipping_charges"),
-        F.sum("_payment").alias(payment_name),
+        money_sum("item_revenue", exact).alias("total_revenue"),
+        money_sum("shipping_charges", exact).alias("total_shipping_charges"),
+        money_sum("_payment", exact).alias(payment_name),
     ]
 
 
 def gold_category(
-    fact: DataFrame, products: DataFrame, label: str = UNKNOWN_LABEL, payment: str = "per_item"
+    fact: DataFrame,
+    products: DataFrame,
+    label: str = UNKNOWN_LABEL,
+    payment: str = "per_item",
+    exact: bool = False,
 ) -> DataFrame:
     """Totals per product category; fact rows without a known product drop out.
 
     NULL categories take ``label`` first, so a real category spelled like the
     label merges with it. The payment column keeps its stored name.
     """
-    f = _payment(fact, payment)
+    f = _payment(cast_measures(fact), payment)
     p = label_missing_category(products, label).select(
         F.col("product_id").alias("_pid"), F.col("product_category_name").alias("category")
     )
     joined = f.join(p, f.product_id == p._pid, "inner")
-    return joined.groupBy("category").agg(*_sums("total_payment_v"))
+    return joined.groupBy("category").agg(*_sums("total_payment_v", exact))
 
 
-def gold_customer_city(fact: DataFrame, customers: DataFrame, payment: str = "per_item") -> DataFrame:
+def gold_customer_city(
+    fact: DataFrame, customers: DataFrame, payment: str = "per_item", exact: bool = False
+) -> DataFrame:
     """Totals per customer city over every customer row given.
 
     Given the whole history, a fact row counts once per stored version of its
     customer; given only current rows, once. Same-named cities of different
     states merge and a NULL city is its own group.
     """
-    f = _payment(fact, payment)
+    f = _payment(cast_measures(fact), payment)
     c = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_city").alias("city"))
     joined = f.join(c, f.customer_id == c._cid, "inner")
-    return joined.groupBy("city").agg(*_sums("total_payment"))
+    return joined.groupBy("city").agg(*_sums("total_payment", exact))
 
 
-def gold_orders(fact: DataFrame, payment: str = "per_item") -> DataFrame:
+def gold_orders(fact: DataFrame, payment: str = "per_item", exact: bool = False) -> DataFrame:
     """Totals per purchase date (UTC); no join, so every fact row counts."""
-    f = _payment(fact, payment).withColumn("order_date", F.to_date("order_ts"))
-    return f.groupBy("order_date").agg(*_sums("total_payment"))
+    f = _payment(cast_measures(fact), payment).withColumn("order_date", F.to_date("order_ts"))
+    return f.groupBy("order_date").agg(*_sums("total_payment", exact))
 
 
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
