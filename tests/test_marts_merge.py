@@ -97,3 +97,20 @@ def test_quality_checks_and_gates(spark, fact):
         Q.dq_gate(Q.dq_all_not_empty({"gold_category": empty, "gold_orders": fact}))
     null_key = spark.createDataFrame([(None, "c1", "p1", 1.0, 1.0, 1.0, None)], FACT)
     assert Q.dq_key_not_null(null_key, "silver_orders").first().passed is False
+
+
+@pytest.mark.parametrize("width", [0.001, 0.5, 7.0, 1000.0])
+def test_lower_median_matches_brute_force(spark, width):
+    import math
+    import random
+
+    from orderlake.operators.analytics import lower_median
+
+    rng = random.Random(width)
+    rows = [(k, float(rng.choice([rng.randint(-50, 50), rng.uniform(-3, 3), 2.0])))
+            for k in range(5) for _ in range(rng.randint(1, 40))]
+    df = spark.createDataFrame(rows, "key int, v double")
+    got = {r.key: r.median for r in lower_median(df, "key", "v", width).collect()}
+    for k in {r[0] for r in rows}:
+        vs = sorted(v for kk, v in rows if kk == k)
+        assert got[k] == vs[math.ceil(len(vs) / 2) - 1]
