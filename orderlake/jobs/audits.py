@@ -274,3 +274,35 @@ CUSTOMER_MOVE_FLOWS_SQL = with_ctes(PARSED_EXTRACTS, CUSTOMER_SNAPSHOTS, _MOVES)
 SELECT old_city, old_state, new_city, new_state, count(*)::BIGINT AS moves,
        count(DISTINCT customer_id)::BIGINT AS customers
 FROM moves GROUP BY ALL"""
+
+
+def run_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scheduled run: what it delivered, how much was new, re-sent or late."""
+    dates = sorted(X.run_dates(spark, data_dir).items())
+    return U.run_delivery_summary(
+        X.orders(spark, data_dir), X.order_items(spark, data_dir), X.payments(spark, data_dir), dates
+    )
+
+
+RUN_DELIVERY_SUMMARY_SQL = LATE_ORDER_DELIVERIES_SQL.replace(
+    "SELECT order_id, purchase_ts, expected_run, delivered_run, delivered_run - expected_run AS runs_late\nFROM e WHERE delivered_run > expected_run",
+    """, late AS (SELECT order_id, delivered_run FROM e WHERE delivered_run > expected_run),
+fr AS (SELECT order_id, min(run_no) AS first_run FROM orders_p WHERE order_id IS NOT NULL GROUP BY order_id),
+ro AS (SELECT DISTINCT run_no, order_id FROM orders_p WHERE order_id IS NOT NULL),
+d AS (SELECT ro.run_no, count(*) AS orders,
+             count(*) FILTER (WHERE fr.first_run = ro.run_no) AS first_deliveries,
+             count(*) FILTER (WHERE fr.first_run < ro.run_no) AS redeliveries,
+             count(late.order_id) AS late_orders
+      FROM ro JOIN fr USING (order_id)
+      LEFT JOIN late ON late.order_id = ro.order_id AND late.delivered_run = ro.run_no
+      GROUP BY ro.run_no),
+o AS (SELECT run_no, count(*) AS order_rows FROM orders_p GROUP BY run_no),
+l AS (SELECT run_no, count(*) AS lines FROM items_p GROUP BY run_no),
+p AS (SELECT run_no, count(*) AS payments FROM payments_p GROUP BY run_no)
+SELECT coalesce(o.run_no, d.run_no, l.run_no, p.run_no) AS run_no,
+       coalesce(o.order_rows, 0)::BIGINT AS order_rows, coalesce(d.orders, 0)::BIGINT AS orders,
+       coalesce(d.first_deliveries, 0)::BIGINT AS first_deliveries,
+       coalesce(d.redeliveries, 0)::BIGINT AS redeliveries, coalesce(d.late_orders, 0)::BIGINT AS late_orders,
+       coalesce(l.lines, 0)::BIGINT AS lines, coalesce(p.payments, 0)::BIGINT AS payments
+FROM o FULL JOIN d USING (run_no) FULL JOIN l USING (run_no) FULL JOIN p USING (run_no)""",
+)

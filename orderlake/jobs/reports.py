@@ -274,3 +274,14 @@ REVENUE_BY_WEEKDAY_HOUR_SQL = _LINES + """
 SELECT CAST(isodow(purchase_ts) AS INTEGER) AS weekday, CAST(hour(purchase_ts) AS INTEGER) AS hour,
        count(*)::BIGINT AS lines, sum(coalesce(price, 0)) AS revenue
 FROM lines WHERE purchase_ts IS NOT NULL GROUP BY ALL"""
+
+
+def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and purchase month over current order lines, to follow sellers over time."""
+    return A.seller_monthly_revenue(current_lines(spark, data_dir))
+
+
+SELLER_MONTHLY_REVENUE_SQL = _LINES + """
+SELECT seller_id, CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*)::BIGINT AS lines,
+       count(DISTINCT order_id)::BIGINT AS orders, sum(price) AS revenue, sum(shipping_charges) AS shipping
+FROM lines GROUP BY ALL"""

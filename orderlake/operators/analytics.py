@@ -300,3 +300,17 @@ def revenue_by_weekday_hour(lines: DataFrame) -> DataFrame:
         .groupBy("weekday", "hour")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(_price0()).alias("revenue"))
     )
+
+
+def seller_monthly_revenue(lines: DataFrame) -> DataFrame:
+    """Lines, orders, revenue and shipping per seller and purchase month (NULLs as groups)."""
+    return (
+        lines.withColumn("month", _month())
+        .groupBy("seller_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("price").alias("revenue"),
+            F.sum("shipping_charges").alias("shipping"),
+        )
+    )

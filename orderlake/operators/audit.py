@@ -261,3 +261,41 @@ def customer_move_flows(moves: DataFrame) -> DataFrame:
     return moves.groupBy("old_city", "old_state", "new_city", "new_state").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers")
     )
+
+
+def run_delivery_summary(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, run_dates: Sequence[tuple[int, object]]
+) -> DataFrame:
+    """Per run: order rows and orders delivered, first and repeated deliveries, late first
+    deliveries, and the run's line and payment rows.
+
+    Per-order facts (first run, whether late) are aggregated once per order and
+    then per run, so every count is a grouped aggregate.
+    """
+    keyed = orders.where(F.col("order_id").isNotNull())
+    late = late_order_deliveries(orders, run_dates).select(
+        F.col("order_id").alias("_late_id"), F.col("delivered_run").alias("_late_run")
+    )
+    first = keyed.groupBy("order_id").agg(F.min("run_no").alias("_first"))
+    per_run_order = keyed.select("run_no", "order_id").distinct().join(first, "order_id")
+    per_run_order = per_run_order.join(
+        late,
+        (per_run_order.order_id == late._late_id) & (per_run_order.run_no == late._late_run),
+        "left",
+    )
+    delivered = per_run_order.groupBy("run_no").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_first") == F.col("run_no")).alias("first_deliveries"),
+        F.count_if(F.col("_first") < F.col("run_no")).alias("redeliveries"),
+        F.count_if(F.col("_late_id").isNotNull()).alias("late_orders"),
+    )
+    order_rows = orders.groupBy("run_no").agg(F.count(F.lit(1)).alias("order_rows"))
+    line_rows = items.groupBy("run_no").agg(F.count(F.lit(1)).alias("lines"))
+    payment_rows = payments.groupBy("run_no").agg(F.count(F.lit(1)).alias("payments"))
+    out = (
+        order_rows.join(delivered, "run_no", "full")
+        .join(line_rows, "run_no", "full")
+        .join(payment_rows, "run_no", "full")
+    )
+    counts = ["order_rows", "orders", "first_deliveries", "redeliveries", "late_orders", "lines", "payments"]
+    return out.select("run_no", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

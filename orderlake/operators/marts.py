@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import UNKNOWN_LABEL, label_missing_category
@@ -19,8 +19,11 @@ def _payment(fact: DataFrame, payment: str) -> DataFrame:
     if payment == "per_item":
         return fact.withColumn("_payment", F.col("total_payment_value"))
     if payment == "allocated":
-        rows = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
-        return fact.withColumn("_payment", F.col("total_payment_value") / rows)
+        # Rows per order as a grouped count joined back: a partial aggregate,
+        # so one very large order never has to sit in a single window partition.
+        rows = fact.groupBy(F.col("order_id").alias("_oid")).agg(F.count(F.lit(1)).alias("_rows"))
+        joined = fact.join(rows, fact.order_id.eqNullSafe(rows._oid), "left")
+        return joined.withColumn("_payment", F.col("total_payment_value") / F.col("_rows")).drop("_oid", "_rows")
     raise ValueError(f"payment must be 'per_item' or 'allocated', not {payment!r}")
 
 

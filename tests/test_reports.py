@@ -23,6 +23,7 @@ REPORTS = [
     "approval_delay_by_day",
     "shipping_share_by_category",
     "revenue_by_weekday_hour",
+    "seller_monthly_revenue",
 ]
 
 SILVER = [
@@ -62,6 +63,7 @@ AUDITS = [
     "customer_duplicate_conflicts",
     "customer_moves_between_runs",
     "customer_move_flows",
+    "run_delivery_summary",
 ]
 
 
