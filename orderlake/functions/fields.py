@@ -35,11 +35,13 @@ def empty_to_null(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
+    """INT rule: optional sign and ASCII digits within the 32-bit range."""
     c = _col(c)
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
 def parse_double(c: str | Column) -> Column:
+    """DOUBLE rule: optional minus, digits, optionally a dot and digits."""
     c = _col(c)
     return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 

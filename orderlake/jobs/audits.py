@@ -143,6 +143,7 @@ WHERE reason IS NOT NULL"""
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, order lines whose order is NULL or missing from that run's order file."""
     return U.orphan_order_items(X.orders(spark, data_dir), X.order_items(spark, data_dir))
 
 
@@ -156,6 +157,7 @@ GROUP BY ALL"""
 
 
 def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, orders that arrived without any order line in the same run."""
     return U.orders_without_items(X.orders(spark, data_dir), X.order_items(spark, data_dir))
 
 
@@ -171,6 +173,7 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, orders whose customer is NULL or missing from that run's customer snapshot."""
     return U.unknown_customer_orders(X.orders(spark, data_dir), _snapshots(spark, data_dir))
 
 
@@ -184,6 +187,7 @@ WHERE o.order_id IS NOT NULL AND (o.customer_id IS NULL OR NOT EXISTS (
 
 
 def unknown_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines of every run whose product is NULL or missing from the product dimension."""
     return U.unknown_product_lines(X.order_items(spark, data_dir), products_dimension(X.catalog(spark, data_dir)))
 
 
@@ -196,6 +200,7 @@ GROUP BY product_id"""
 
 
 def payment_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, orders whose payments miss their lines' price plus shipping by more than a cent."""
     return U.payment_mismatch_orders(
         X.orders(spark, data_dir),
         X.order_items(spark, data_dir),
@@ -216,6 +221,7 @@ WHERE payments_total IS NULL OR round(abs(items_total - payments_total), 9) > 0.
 
 
 def late_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders first delivered later than the run that follows their purchase, with runs late."""
     dates = sorted(X.run_dates(spark, data_dir).items())
     return U.late_order_deliveries(X.orders(spark, data_dir), dates)
 
@@ -233,6 +239,7 @@ FROM e WHERE delivered_run > expected_run"""
 
 
 def customer_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids whose rows in one run disagree on zip, city or state."""
     c = X.customers(spark, data_dir).select(
         "customer_id",
         "run_no",
@@ -252,6 +259,7 @@ HAVING variants >= 2"""
 
 
 def customer_moves_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose normalised city or state changed since the previous run's snapshot."""
     return U.customer_moves(_snapshots(spark, data_dir))
 
 
@@ -267,6 +275,7 @@ SELECT * FROM moves"""
 
 
 def customer_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of customer moves between each pair of (city, state) across consecutive runs."""
     return U.customer_move_flows(customer_moves_between_runs(spark, data_dir))
 
 

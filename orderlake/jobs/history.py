@@ -30,6 +30,7 @@ from orderlake.sources import extracts as X
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> int:
+    """The highest scheduled run number."""
     return max(X.run_numbers(spark, data_dir))
 
 
@@ -175,48 +176,58 @@ def _gold_inputs(spark: SparkSession, data_dir: str):
 
 
 def gold_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals over the stored fact after every run; NULL categories labelled UNKOWN."""
     fact, products, _ = _gold_inputs(spark, data_dir)
     return M.gold_category(fact, products)
 
 
 def gold_category_revenue_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals with each order's payment spread over its fact rows."""
     fact, products, _ = _gold_inputs(spark, data_dir)
     return M.gold_category(fact, products, payment="allocated")
 
 
 def gold_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City totals over the stored fact, a fact row counting once per stored customer version."""
     fact, _, r = _gold_inputs(spark, data_dir)
     return M.gold_customer_city(fact, r.customers(standard=False))
 
 
 def gold_city_revenue_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City totals attributing each fact row once, to the customer's current standard-history row."""
     fact, _, r = _gold_inputs(spark, data_dir)
     return M.gold_customer_city(fact, r.customers(standard=True).where(F.col("is_current")))
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per UTC purchase date over the stored fact."""
     fact, _, _ = _gold_inputs(spark, data_dir)
     return M.gold_orders(fact)
 
 
 def gold_daily_revenue_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals with each order's payment spread over its fact rows."""
     fact, _, _ = _gold_inputs(spark, data_dir)
     return M.gold_orders(fact, payment="allocated")
 
 
 def low_revenue_cities(spark: SparkSession, data_dir: str, below: float = 1000.0) -> DataFrame:
+    """Cities whose unrounded revenue is below ``below``, revenue rounded to cents."""
     return M.low_revenue_cities(gold_city_revenue(spark, data_dir), below)
 
 
 def fact_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the stored fact has rows."""
     return Q.dq_not_empty(replayed(spark, data_dir).fact(), "silver_orders")
 
 
 def fact_key_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that no stored fact row lacks an order id."""
     return Q.dq_key_not_null(replayed(spark, data_dir).fact(), "silver_orders")
 
 
 def fact_duplicate_key_check(spark: SparkSession, data_dir: str, keys=("order_id",)) -> DataFrame:
+    """Count order ids (or ``keys``) that repeat in the stored fact."""
     return Q.dq_key_unique(replayed(spark, data_dir).fact(), "silver_orders", keys)
 
 
@@ -228,6 +239,7 @@ def silver_quality_gate(spark: SparkSession, data_dir: str, gate_unique: bool =
 
 
 def gold_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the three gold tables for rows; raises when one is empty."""
     report = Q.dq_all_not_empty(
         {
             "gold_category": gold_category_revenue(spark, data_dir),
@@ -239,6 +251,7 @@ def gold_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored customer history: several current rows, none current, reversed validity."""
     return Q.history_checks(replayed(spark, data_dir).customers(standard=False))
 
 

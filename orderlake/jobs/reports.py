@@ -26,10 +26,12 @@ from orderlake.sources import extracts as X
 
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines of ``data_dir``: each order's latest delivery."""
     return build_lines(X.orders(spark, data_dir), X.order_items(spark, data_dir))
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension built from the catalog."""
     return products_dimension(X.catalog(spark, data_dir))
 
 
@@ -60,6 +62,7 @@ ORDER_LINES_LATEST_SQL = _LINES + "\nSELECT * FROM lines"
 
 
 def seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller id (NULL its own group): lines, distinct orders, revenue and shipping."""
     return A.seller_revenue(current_lines(spark, data_dir))
 
 
@@ -70,6 +73,7 @@ FROM lines GROUP BY seller_id"""
 
 
 def category_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per product category and the customer's current city and state."""
     return A.category_city_revenue(
         current_lines(spark, data_dir),
         products(spark, data_dir),
@@ -86,6 +90,7 @@ GROUP BY ALL"""
 
 
 def state_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders, revenue and shipping per current customer state and UTC purchase month."""
     return A.state_monthly_revenue(current_lines(spark, data_dir), current_customers(spark, data_dir))
 
 
@@ -98,6 +103,7 @@ GROUP BY ALL"""
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue and shipping per UTC purchase month and product category."""
     return A.monthly_category_revenue(current_lines(spark, data_dir), products(spark, data_dir))
 
 
@@ -110,6 +116,7 @@ GROUP BY ALL"""
 
 
 def payment_type_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, distinct orders and value per purchase month and payment type, over each order's latest delivery."""
     return A.payment_type_monthly(_payments(spark, data_dir))
 
 
@@ -121,6 +128,7 @@ FROM latest_payments GROUP BY ALL"""
 
 
 def installment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card payments of each order's latest delivery per instalment count, with each count's share."""
     return A.installment_distribution(_payments(spark, data_dir))
 
 
@@ -131,6 +139,7 @@ FROM latest_payments WHERE payment_type = 'card' GROUP BY payment_installments""
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer id: orders, lines, revenue, shipping, first and last purchase time."""
     return A.customer_lifetime_value(current_lines(spark, data_dir))
 
 
@@ -142,6 +151,7 @@ FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 products with the highest revenue (NULL price as 0), ranked by revenue then id."""
     return A.top_products_by_revenue(current_lines(spark, data_dir), k=100)
 
 
@@ -154,6 +164,7 @@ QUALIFY rank <= 100"""
 
 
 def top_sellers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers with the three highest revenues in each known category; ties share a rank."""
     return A.top_sellers_per_category(current_lines(spark, data_dir), products(spark, data_dir))
 
 
@@ -167,6 +178,7 @@ QUALIFY rank <= 3"""
 
 
 def city_rank_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities ranked by revenue within their state, customers attributed to their current address."""
     return A.city_rank_within_state(current_lines(spark, data_dir), current_customers(spark, data_dir))
 
 
@@ -178,6 +190,7 @@ FROM (SELECT c.customer_state, c.customer_city, sum(coalesce(l.price, 0)) AS rev
 
 
 def cumulative_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per UTC purchase day and its running total."""
     return A.cumulative_daily_revenue(current_lines(spark, data_dir))
 
 
@@ -190,6 +203,7 @@ SELECT day, revenue, sum(revenue) OVER (ORDER BY day) AS cumulative_revenue FROM
 
 
 def revenue_7day_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per UTC purchase day and its trailing seven-day average, missing days as zero."""
     return A.revenue_7day_moving_average(current_lines(spark, data_dir))
 
 
@@ -200,6 +214,7 @@ GROUP BY a.day, a.revenue"""
 
 
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: customers and revenue of first-time buyers and of returning buyers."""
     return A.new_vs_returning_monthly(current_lines(spark, data_dir))
 
 
@@ -218,6 +233,7 @@ FROM cmf GROUP BY month"""
 
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase month and later month: active cohort customers and cohort size."""
     return A.monthly_cohort_retention(current_lines(spark, data_dir))
 
 
@@ -231,6 +247,7 @@ FROM cmf GROUP BY first_month, month"""
 
 
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and their revenue by number of lines per order."""
     return A.order_size_distribution(current_lines(spark, data_dir))
 
 
@@ -241,6 +258,7 @@ FROM (SELECT order_id, count(*)::BIGINT AS lines_per_order, sum(coalesce(price,
 
 
 def approval_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC purchase day: orders, mean, lower median and maximum approval delay in hours."""
     return A.approval_delay_by_day(current_lines(spark, data_dir))
 
 
@@ -255,6 +273,7 @@ GROUP BY ALL"""
 
 
 def shipping_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: revenue, shipping, and shipping's share of what customers pay."""
     return A.shipping_share_by_category(current_lines(spark, data_dir), products(spark, data_dir))
 
 
@@ -267,6 +286,7 @@ FROM (SELECT p.product_category_name AS category, sum(coalesce(l.price, 0)) AS r
 
 
 def revenue_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue by ISO weekday (1 = Monday) and hour of purchase, in UTC."""
     return A.revenue_by_weekday_hour(current_lines(spark, data_dir))
 
 

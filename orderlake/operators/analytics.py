@@ -38,6 +38,7 @@ def with_current_address(lines: DataFrame, current: DataFrame, how: str = "left"
 
 
 def seller_revenue(lines: DataFrame) -> DataFrame:
+    """Lines, distinct orders, revenue and shipping per seller (NULL its own group)."""
     return lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -47,6 +48,7 @@ def seller_revenue(lines: DataFrame) -> DataFrame:
 
 
 def category_city_revenue(lines: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
+    """Lines and revenue per (category, current city, current state), NULLs as values."""
     enriched = with_current_address(with_category(lines, products), current)
     return enriched.groupBy("category", "customer_city", "customer_state").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")
@@ -54,6 +56,7 @@ def category_city_revenue(lines: DataFrame, products: DataFrame, current: DataFr
 
 
 def state_monthly_revenue(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct orders, revenue and shipping per (current state, purchase month)."""
     enriched = with_current_address(lines, current).withColumn("month", _month())
     return enriched.groupBy("customer_state", "month").agg(
         F.count_distinct("order_id").alias("orders"),
@@ -63,6 +66,7 @@ def state_monthly_revenue(lines: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def monthly_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, revenue and shipping per (purchase month, category)."""
     enriched = with_category(lines, products).withColumn("month", _month())
     return enriched.groupBy("month", "category").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -72,6 +76,7 @@ def monthly_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame
 
 
 def payment_type_monthly(latest_payments: DataFrame) -> DataFrame:
+    """Payments, distinct orders and value per (purchase month, payment type)."""
     return (
         latest_payments.withColumn("month", _month())
         .groupBy("month", "payment_type")
@@ -97,6 +102,7 @@ def installment_distribution(latest_payments: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(lines: DataFrame) -> DataFrame:
+    """Per non-NULL customer id: orders, lines, revenue, shipping, first and last purchase."""
     return (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -144,6 +150,7 @@ def top_sellers_per_category(lines: DataFrame, products: DataFrame, k: int = 3)
 
 
 def city_rank_within_state(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Revenue per (state, city) of customers with a current row, ranked within the state."""
     per_city = (
         with_current_address(lines, current, how="inner")
         .groupBy("customer_state", "customer_city")
@@ -197,6 +204,7 @@ def _customer_months(lines: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_monthly(lines: DataFrame) -> DataFrame:
+    """Per month: distinct first-time and returning customers and their revenue."""
     cm = _customer_months(lines)
     is_new = F.col("month") == F.col("first_month")
     return cm.groupBy("month").agg(
@@ -210,6 +218,7 @@ def new_vs_returning_monthly(lines: DataFrame) -> DataFrame:
 
 
 def monthly_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Active customers per (cohort month, months since), with each cohort's size."""
     cm = _customer_months(lines)
     per_cell = cm.groupBy(F.col("first_month").alias("cohort_month"), "month").agg(
         F.count(F.lit(1)).alias("active_customers")
@@ -227,6 +236,7 @@ def monthly_cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def order_size_distribution(lines: DataFrame) -> DataFrame:
+    """Orders and revenue by number of lines per order."""
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines_per_order"), F.sum(_price0()).alias("revenue")
     )
@@ -282,6 +292,7 @@ def approval_delay_by_day(lines: DataFrame) -> DataFrame:
 
 
 def shipping_share_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and shipping per category (NULL as 0) and shipping's share of their sum."""
     per_cat = with_category(lines, products).groupBy("category").agg(
         F.sum(_price0()).alias("revenue"),
         F.sum(F.coalesce(F.col("shipping_charges"), F.lit(0.0))).alias("shipping"),
@@ -293,6 +304,7 @@ def shipping_share_by_category(lines: DataFrame, products: DataFrame) -> DataFra
 
 
 def revenue_by_weekday_hour(lines: DataFrame) -> DataFrame:
+    """Lines and revenue per (ISO weekday, hour) of purchase."""
     return (
         lines.where(F.col("purchase_ts").isNotNull())
         .withColumn("weekday", (F.weekday(F.to_date("purchase_ts")) + 1).cast("int"))

@@ -123,6 +123,7 @@ def orphan_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per run, order rows with an id that no order line of the same run references."""
     with_lines = items.where(F.col("order_id").isNotNull()).select("run_no", "order_id").distinct()
     return (
         orders.where(F.col("order_id").isNotNull())
@@ -151,6 +152,7 @@ def unknown_customer_orders(orders: DataFrame, snapshots: DataFrame) -> DataFram
 
 
 def unknown_product_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines whose product is NULL or unknown, grouped by product id: lines, orders, runs."""
     known = products.select("product_id")
     return (
         items.join(known, "product_id", "left_anti")
@@ -199,6 +201,7 @@ def expected_run(purchase_ts: Column, run_dates: Sequence[tuple[int, object]]) -
 
 
 def late_order_deliveries(orders: DataFrame, run_dates: Sequence[tuple[int, object]]) -> DataFrame:
+    """Orders whose first delivery comes after the first run dated later than their purchase."""
     per_run = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "run_no")
@@ -258,6 +261,7 @@ def customer_moves(snapshots: DataFrame) -> DataFrame:
 
 
 def customer_move_flows(moves: DataFrame) -> DataFrame:
+    """Moves and distinct customers per (old city, old state, new city, new state)."""
     return moves.groupBy("old_city", "old_state", "new_city", "new_state").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers")
     )

@@ -25,10 +25,12 @@ def _report(df: DataFrame, check: str, table: str, observed, passed) -> DataFram
 
 
 def dq_not_empty(df: DataFrame, table: str) -> DataFrame:
+    """One report row: the table's row count, passing when positive."""
     return _report(df, "not_empty", table, F.count(F.lit(1)), lambda o: o > 0)
 
 
 def dq_key_not_null(df: DataFrame, table: str, key: str = "order_id") -> DataFrame:
+    """One report row: rows whose key is NULL, passing when none."""
     return _report(df, "key_not_null", table, F.count_if(F.col(key).isNull()), lambda o: o == 0)
 
 
@@ -43,10 +45,12 @@ def dq_key_unique(df: DataFrame, table: str, keys: Sequence[str] = ("order_id",)
 
 
 def dq_all_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
+    """One not-empty row per named table."""
     return reduce(DataFrame.unionByName, [dq_not_empty(df, name) for name, df in tables.items()])
 
 
 def fact_checks(fact: DataFrame, table: str = "silver_orders", keys: Sequence[str] = ("order_id",)) -> DataFrame:
+    """The three fact checks: not empty, key not NULL, key unique."""
     return reduce(
         DataFrame.unionByName,
         [dq_not_empty(fact, table), dq_key_not_null(fact, table), dq_key_unique(fact, table, keys)],

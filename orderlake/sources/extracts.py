@@ -44,6 +44,7 @@ def parse_fields(df: DataFrame, table: str) -> DataFrame:
 
 
 def parsed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A raw extract table parsed by its declared schema's field rules."""
     return parse_fields(read_raw(spark, data_dir, table), table)
 
 
@@ -78,6 +79,7 @@ def order_items(spark: SparkSession, data_dir: str, with_line_uid: bool = False)
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows of every run, parsed."""
     return parsed(spark, data_dir, "shop_payments").select(
         "order_id",
         "payment_sequential",
@@ -89,6 +91,7 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows of every run, parsed."""
     return parsed(spark, data_dir, "crm_customers").select(
         "customer_id",
         "customer_zip_code_prefix",
@@ -99,6 +102,7 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog, parsed."""
     return parsed(spark, data_dir, "catalog_products")
 
 
@@ -114,10 +118,12 @@ def run_numbers(spark: SparkSession, data_dir: str) -> list[int]:
 
 
 def run_dates(spark: SparkSession, data_dir: str) -> dict[int, object]:
+    """Run number -> run date, from the small table of scheduled runs."""
     rows = extract_runs(spark, data_dir).collect()
     return {int(r.run_no): r.run_date for r in rows}
 
 
 def run_started(spark: SparkSession, data_dir: str) -> dict[int, object]:
+    """Run number -> start time, from the small table of scheduled runs."""
     rows = extract_runs(spark, data_dir).collect()
     return {int(r.run_no): r.started_at for r in rows}

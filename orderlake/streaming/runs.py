@@ -97,6 +97,7 @@ def start_run_stream(
     applier: RunApplier,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the landing-folder stream feeding ``applier``; ``available_now`` processes what has landed and stops."""
     writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(applier).option(
         "checkpointLocation", checkpoint
     )
