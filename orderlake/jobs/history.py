@@ -164,7 +164,7 @@ def upsert_source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     facts = replayed(spark, data_dir).store.read("fact_sources")
     return (
         facts.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .groupBy("run_no", "order_id", "product_id")
+        .groupBy(F.col("run_no").cast("bigint").alias("run_no"), "order_id", "product_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -50,13 +50,15 @@ def stage_run_inputs(spark: SparkSession, data_dir: str, store: TableStore) -> R
     """Derive the customer snapshots, the product dimension and every run's fact source.
 
     Each is computed for all runs in one job, grouped or joined by run, and
-    written under the store, partitioned by run so that a run's merge reads
-    only its own files.
+    written under the store in one folder per run, so that a run's merge
+    reads only its own files while every task writes its own share.
     """
     runs_df = X.extract_runs(spark, data_dir)
     snaps = customer_snapshots(X.customers(spark, data_dir), runs_df)
     if not store.exists("customer_snapshots"):
-        store.write(snaps, "customer_snapshots", 0, replace_schema=True)
+        store.write(snaps, "customer_snapshots", 0, replace_schema=True, partition_by=("run_no",))
+    # Folder names carry the run; read it back as the declared BIGINT.
+    snapshots = store.read("customer_snapshots").withColumn("run_no", F.col("run_no").cast("bigint"))
     if not store.exists("silver_products"):
         store.write(products_dimension(X.catalog(spark, data_dir)), "silver_products", 0, replace_schema=True)
     if not store.exists("fact_sources"):
@@ -64,11 +66,11 @@ def stage_run_inputs(spark: SparkSession, data_dir: str, store: TableStore) -> R
             X.orders(spark, data_dir),
             X.order_items(spark, data_dir),
             payments_per_order(X.payments(spark, data_dir), by_run=True),
-            store.read("customer_snapshots").select("run_no", "customer_id"),
+            snapshots.select("run_no", "customer_id"),
             store.read("silver_products"),
             by_run=True,
         )
-        store.write(facts.repartition("run_no"), "fact_sources", 0, replace_schema=True)
+        store.write(facts, "fact_sources", 0, replace_schema=True, partition_by=("run_no",))
     return RunInputs(store, X.run_numbers(spark, data_dir), X.run_dates(spark, data_dir))
 
 

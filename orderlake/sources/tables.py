@@ -102,12 +102,21 @@ class TableStore:
             raise MissingLoadError(f"load {load} of {name} never completed")
         return self.spark.read.parquet(committed[load])
 
-    def write(self, df: DataFrame, name: str, load: int, replace_schema: bool = False) -> str:
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        load: int,
+        replace_schema: bool = False,
+        partition_by: tuple[str, ...] = (),
+    ) -> str:
         """Replace the table's rows with ``df`` as load ``load``.
 
         Without ``replace_schema`` the new rows must keep the stored column
         names and types; otherwise the write is refused before any file is
-        written and the stored rows stay as they were.
+        written and the stored rows stay as they were. ``partition_by`` lays
+        the files out in folders by those columns, so a filter on them reads
+        only the matching folders; every task still writes its own share.
         """
         if not replace_schema and self.exists(name):
             stored = self.read(name).schema
@@ -118,7 +127,10 @@ class TableStore:
                 )
         stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.table_path(name)}/load={load:06d}/attempt={stamp}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def row_count(self, name: str) -> int:
