@@ -9,7 +9,9 @@ that stopped partway is restarted by running it again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,14 @@ class Run:
 
 
 def _counts(spark: SparkSession, store: TableStore, tables, run_no: int | None = None) -> DataFrame:
-    rows = [(t, store.read(t, at_or_before=run_no).count()) for t in tables]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """One row per table with its stored row count; lazy, so nothing runs unless it is read."""
+    parts = [
+        store.read(t, at_or_before=run_no).select(
+            F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def bronze_stage_run(spark: SparkSession, store: TableStore, run: Run) -> DataFrame:
@@ -106,8 +114,10 @@ def gold_stage_run(spark: SparkSession, store: TableStore, run_no: int) -> DataF
         ),
         "gold_orders": M.sort_by_key(M.gold_orders(fact), "order_date"),
     }
-    for name, df in tables.items():
-        store.write(df, name, run_no, replace_schema=True)
+    # The three tables are independent; write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(store.write, df, name, run_no, True) for name, df in tables.items()]:
+            done.result()
     Q.dq_gate(Q.dq_all_not_empty({n: store.read(n, at_or_before=run_no) for n in GOLD_TABLES}))
     return _counts(spark, store, GOLD_TABLES, run_no)
 
@@ -124,12 +134,19 @@ REFRESH_COLUMNS = (
 
 
 def table_sizes(spark: SparkSession, store: TableStore, run_no: int) -> DataFrame:
-    """One row: the run number and the stored silver and gold row counts as of the run."""
-    counts = [store.read(t, at_or_before=run_no).count() if store.exists(t, run_no) else None
-              for t in (*SILVER_TABLES, *GOLD_TABLES)]
-    return spark.createDataFrame(
-        [(run_no, *counts)], ", ".join(f"{c} bigint" for c in REFRESH_COLUMNS)
-    )
+    """One row: the run number and the stored silver and gold row counts as of the run.
+
+    Each count is a scalar subquery over the committed snapshot, so the row is
+    computed only when read; a table not stored yet gives NULL.
+    """
+    counts = []
+    for t, col in zip((*SILVER_TABLES, *GOLD_TABLES), REFRESH_COLUMNS[1:]):
+        if store.exists(t, run_no):
+            value = store.read(t, at_or_before=run_no).select(F.count(F.lit(1))).scalar()
+        else:
+            value = F.lit(None)
+        counts.append(value.cast("bigint").alias(col))
+    return spark.range(1).select(F.lit(run_no).cast("bigint").alias("run_no"), *counts)
 
 
 def scheduled_refresh_run(spark: SparkSession, store: TableStore, run: Run) -> DataFrame:
