@@ -20,6 +20,7 @@ from orderlake.operators import marts as M
 from orderlake.operators import quality as Q
 from orderlake.operators.cleanse import SNAPSHOT_COLUMNS, customer_snapshots, products_dimension
 from orderlake.operators.facts import order_fact_build, payments_per_order
+from orderlake.operators.merge import AmbiguousMergeError
 from orderlake.plans.replay import merge_customer_run, merge_fact_run
 from orderlake.sources.csv_load import bronze_load, bronze_table_of
 from orderlake.sources.extracts import RAW_TABLES
@@ -96,9 +97,17 @@ def silver_stage_run(spark: SparkSession, store: TableStore, run: Run, gate_uniq
         snapshot.select("customer_id"),
         products,
     )
-    merge_fact_run(store, fact, k)
+    # An ambiguous fact merge fails the run, but the fact keeps its previous
+    # state, so the checks still run on what is stored; the error is raised last.
+    fact_error = None
+    try:
+        merge_fact_run(store, fact, k)
+    except AmbiguousMergeError as err:
+        fact_error = err
     gated = ["not_empty", "key_not_null"] + (["key_unique"] if gate_unique else [])
     Q.dq_gate(Q.fact_checks(store.read("silver_orders", at_or_before=k)), gated)
+    if fact_error is not None:
+        raise fact_error
     return _counts(spark, store, SILVER_TABLES, k)
 
 
@@ -150,8 +159,20 @@ def table_sizes(spark: SparkSession, store: TableStore, run_no: int) -> DataFram
 
 
 def scheduled_refresh_run(spark: SparkSession, store: TableStore, run: Run) -> DataFrame:
-    """Bronze, silver and gold for one run, with the quality gates between stages."""
+    """Bronze, silver and gold for one run, with the quality gates between stages.
+
+    A failed gate stops the run after the writes it follows. An ambiguous fact
+    merge leaves the stored fact as it was; gold is still rewritten from the
+    stored silver tables, so it always matches them, and the run then fails
+    with the merge error.
+    """
     bronze_stage_run(spark, store, run)
-    silver_stage_run(spark, store, run)
+    fact_error = None
+    try:
+        silver_stage_run(spark, store, run)
+    except AmbiguousMergeError as err:
+        fact_error = err
     gold_stage_run(spark, store, run.run_no)
+    if fact_error is not None:
+        raise fact_error
     return table_sizes(spark, store, run.run_no)
