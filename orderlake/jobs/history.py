@@ -26,7 +26,9 @@ from orderlake.operators.facts import FACT_COLUMNS
 from orderlake.operators.facts import order_fact_build as build_fact
 from orderlake.operators.facts import payments_per_order as sum_payments
 from orderlake.plans.replay import replayed
+from orderlake.session import new_work_dir
 from orderlake.sources import extracts as X
+from orderlake.sources.tables import TableStore
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> int:
@@ -51,8 +53,14 @@ FROM snapshots WHERE run_no = (SELECT max(run_no) FROM extract_runs)"""
 
 
 def products_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product id and normalised category, one row per product."""
-    return build_products(X.catalog(spark, data_dir))
+    """Product id and normalised category, one row per product.
+
+    Replaces ``silver_products`` (rows and schema) and returns it as stored.
+    """
+    store = TableStore(spark, new_work_dir(spark, "products"))
+    store.write(build_products(X.catalog(spark, data_dir)), "silver_products",
+                latest_run(spark, data_dir), replace_schema=True)
+    return store.read("silver_products")
 
 
 PRODUCTS_DIMENSION_SQL = with_ctes(PARSED_EXTRACTS, PRODUCTS_DIMENSION) + """
@@ -175,10 +183,20 @@ def _gold_inputs(spark: SparkSession, data_dir: str):
     return r.fact(), r.products(), r
 
 
+def _stored_gold(spark: SparkSession, data_dir: str, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Overwrite a gold table (rows and schema) sorted by its key, NULL first; return it as stored."""
+    store = replayed(spark, data_dir).store
+    store.write(M.sort_by_key(rows, key), table, latest_run(spark, data_dir), replace_schema=True)
+    return store.read(table)
+
+
 def gold_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category totals over the stored fact after every run; NULL categories labelled UNKOWN."""
+    """Category totals over the stored fact after every run; NULL categories labelled UNKOWN.
+
+    Written to ``gold_category`` in category order and returned as stored.
+    """
     fact, products, _ = _gold_inputs(spark, data_dir)
-    return M.gold_category(fact, products)
+    return _stored_gold(spark, data_dir, "gold_category", M.gold_category(fact, products), "category")
 
 
 def gold_category_revenue_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +206,13 @@ def gold_category_revenue_allocated(spark: SparkSession, data_dir: str) -> DataF
 
 
 def gold_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City totals over the stored fact, a fact row counting once per stored customer version."""
+    """City totals over the stored fact, a fact row counting once per stored customer version.
+
+    Written to ``gold_customer_city`` in city order and returned as stored.
+    """
     fact, _, r = _gold_inputs(spark, data_dir)
-    return M.gold_customer_city(fact, r.customers(standard=False))
+    rows = M.gold_customer_city(fact, r.customers(standard=False))
+    return _stored_gold(spark, data_dir, "gold_customer_city", rows, "city")
 
 
 def gold_city_revenue_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,9 +222,12 @@ def gold_city_revenue_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per UTC purchase date over the stored fact."""
+    """Totals per UTC purchase date over the stored fact.
+
+    Written to ``gold_orders`` in date order and returned as stored.
+    """
     fact, _, _ = _gold_inputs(spark, data_dir)
-    return M.gold_orders(fact)
+    return _stored_gold(spark, data_dir, "gold_orders", M.gold_orders(fact), "order_date")
 
 
 def gold_daily_revenue_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
