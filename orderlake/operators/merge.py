@@ -114,7 +114,7 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return repeated.join(target.where(_keys_present(keys)).select(*keys).distinct(), list(keys), "left_semi")
+    return repeated.join(target.where(_keys_present(keys)).select(*keys), list(keys), "left_semi")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,31 +125,26 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     row is inserted every time. Every stored row matched by one source row is
     updated, duplicates included. The caller must first make sure that no
     stored row matches two or more source rows (:func:`ambiguous_keys`).
+
+    One full outer join on the keys gives all three cases, so each side is
+    shuffled once. The source side is chosen by a presence marker, not by
+    ``coalesce``, so a NULL in the source overwrites a stored value.
     """
     cols = target.columns
     keyed = _keys_present(keys)
-    src = source.select(*cols)
-    t_keyed = target.where(keyed)
-    t_open = target.where(~keyed)
-    s_keyed = src.where(keyed)
-    s_open = src.where(~keyed)
-    values = [c for c in cols if c not in keys]
-    s_one = s_keyed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.any_value(F.struct(*values)).alias("_s"),
-    )
-    j = t_keyed.join(s_one, list(keys), "left")
-    updated = j.select(
-        *[
-            F.col(c) if c in keys else F.when(F.col("_copies").isNotNull(), F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ]
+    t = target.where(keyed).alias("t")
+    s = source.select(*cols).where(keyed).alias("s")
+    cond = None
+    for k in keys:
+        c = F.col(f"t.{k}") == F.col(f"s.{k}")
+        cond = c if cond is None else cond & c
+    from_source = F.col(f"s.{keys[0]}").isNotNull()
+    merged = t.join(s, cond, "full_outer").select(
+        *[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
     )
-    inserted = s_keyed.join(t_keyed.select(*keys), list(keys), "left_anti")
     return (
-        updated.unionByName(t_open)
-        .unionByName(inserted.select(*cols))
-        .unionByName(s_open)
+        merged.unionByName(target.where(~keyed))
+        .unionByName(source.select(*cols).where(~keyed))
     )
 
 
