@@ -140,3 +140,31 @@ def test_gold_tables_per_load(golden):
                                                         (d(2024, 1, 1), 60.0, 6.0, 66.0)]))
     same_rows(golden[3]["gold_orders"], rows_of(base + [(d(2023, 12, 31), 155.0, 15.0, 132.0),
                                                         (d(2024, 1, 1), 60.0, 6.0, 66.0)]))
+
+
+def test_header_only_items_on_first_load_stops_at_the_gate(spark, tmp_path):
+    from orderlake.operators.quality import QualityGateError
+
+    root = tmp_path / "landing"
+    (tmp_path / "df_Products.csv").write_text(PRODUCTS)
+    files = _write_run(root, 1, CUSTOMERS, ITEMS.splitlines()[0] + "\n", ORDERS, PAYMENTS)
+    files["catalog_products"] = str(tmp_path / "df_Products.csv")
+    store = TableStore(spark, str(tmp_path / "lake"))
+    with pytest.raises(QualityGateError):
+        scheduled_refresh_run(spark, store, Run(1, dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 2), files))
+    # The checks follow the writes: the empty fact is stored, gold is never written.
+    assert store.read("silver_orders").count() == 0
+    assert not store.exists("gold_category")
+
+
+def test_existing_but_empty_fact_gets_a_full_load(spark, tmp_path):
+    from orderlake.plans.replay import merge_fact_run
+
+    schema = ("order_id string, customer_id string, product_id string, item_revenue double, "
+              "shipping_charges double, total_payment_value double, order_ts timestamp")
+    store = TableStore(spark, str(tmp_path / "lake"))
+    store.write(spark.createDataFrame([], schema), "silver_orders", 1, replace_schema=True)
+    dup = [("o1", "c1", "p1", 1.0, 1.0, 1.0, None)] * 2
+    merge_fact_run(store, spark.createDataFrame(dup, schema), 2)
+    # With no stored rows the load takes the source as it is, repeated keys included.
+    assert store.read("silver_orders").count() == 2
