@@ -286,3 +286,13 @@ def gold_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     r = replayed(spark, data_dir)
     return run_gold(spark, r.store, latest_run(spark, data_dir))
+
+
+def gold_state_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per current customer state and city over the stored fact after every run.
+
+    Like the current-address city table, but keyed by state too, so cities of the same
+    name in different states are not merged.
+    """
+    fact, _, r = _gold_inputs(spark, data_dir)
+    return M.gold_state_city(fact, r.customers(standard=True).where(F.col("is_current")))

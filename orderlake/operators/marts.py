@@ -102,3 +102,19 @@ def low_revenue_cities(gold_city: DataFrame, below: float = 1000.0) -> DataFrame
     return gold_city.where(F.col("total_revenue") < below).select(
         "city", F.round("total_revenue", 2).alias("total_revenue")
     )
+
+
+def gold_state_city(fact: DataFrame, current: DataFrame, payment: str = "per_item", exact: bool = False) -> DataFrame:
+    """Totals per (state, city) of each fact row's customer, so same-named cities stay apart.
+
+    ``current`` holds one row per customer (its current address); fact rows
+    without one drop out.
+    """
+    f = _payment(cast_measures(fact), payment)
+    c = current.select(
+        F.col("customer_id").alias("_cid"),
+        F.col("customer_state").alias("state"),
+        F.col("customer_city").alias("city"),
+    )
+    joined = f.join(c, f.customer_id == c._cid, "inner")
+    return joined.groupBy("state", "city").agg(*_sums("total_payment", exact))

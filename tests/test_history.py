@@ -96,3 +96,11 @@ def test_current_rows_equal_latest_snapshot(spark, sf01):
     )
     latest = current_customers(spark, sf01).select("customer_id", "customer_city", "customer_state")
     same_rows(spark_rows(hist), spark_rows(latest))
+
+
+def test_state_city_totals_roll_up_to_city_totals(spark, sf01):
+    by_state = H.gold_state_city_revenue(spark, sf01)
+    rolled = by_state.groupBy("city").agg(
+        F.sum("total_revenue").alias("r"), F.sum("total_shipping_charges").alias("s"),
+        F.sum("total_payment").alias("p"))
+    same_rows(spark_rows(rolled), spark_rows(H.gold_city_revenue_current(spark, sf01)))
