@@ -112,6 +112,14 @@ def products_dimension(catalog: DataFrame) -> DataFrame:
     )
 
 
+def fill_null_strings(df: DataFrame, label: str = UNKNOWN_LABEL) -> DataFrame:
+    """Fill every NULL string column with ``label``; empty strings and other types stay."""
+    return df.fillna(label)
+
+
 def label_missing_category(products: DataFrame, label: str = UNKNOWN_LABEL) -> DataFrame:
-    """Fill NULL categories with a label, as the category table does."""
-    return products.fillna(label, subset=["product_category_name"])
+    """The product dimension with NULL categories labelled, as the category table reads it.
+
+    Product ids are never NULL in the dimension, so only categories change.
+    """
+    return fill_null_strings(products.select("product_id", "product_category_name"), label)
