@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,16 +53,33 @@ def same_columns(a: StructType, b: StructType) -> bool:
 
 @dataclass
 class TableStore:
-    """Stored tables under one root folder shared by the cluster."""
+    """Stored tables under one root folder shared by the cluster.
+
+    A store is the single writer of its tables. It remembers what it has
+    listed and forgets a table's listing when it writes that table; committed
+    attempts never change, so their DataFrames are reused.
+    """
 
     spark: SparkSession
     root: str
+    _listings: dict[str, dict[int, str]] = field(default_factory=dict, init=False, repr=False)
+    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table_path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
     def committed(self, name: str) -> dict[int, str]:
         """Load number -> path of its newest committed attempt."""
+        if name not in self._listings:
+            self._listings[name] = self._list_committed(name)
+        return dict(self._listings[name])
+
+    def _frame(self, path: str) -> DataFrame:
+        if path not in self._frames:
+            self._frames[path] = self.spark.read.parquet(path)
+        return self._frames[path]
+
+    def _list_committed(self, name: str) -> dict[int, str]:
         out: dict[int, str] = {}
         base = self.table_path(name)
         for load_dir in _list_dirs(self.spark, base):
@@ -93,14 +110,14 @@ class TableStore:
         loads = [n for n in committed if at_or_before is None or n <= at_or_before]
         if not loads:
             raise MissingLoadError(f"{name} has no committed load at or before {at_or_before}")
-        return self.spark.read.parquet(committed[max(loads)])
+        return self._frame(committed[max(loads)])
 
     def read_load(self, name: str, load: int) -> DataFrame:
         """Exactly the state that load ``load`` committed; raises if it never completed."""
         committed = self.committed(name)
         if load not in committed:
             raise MissingLoadError(f"load {load} of {name} never completed")
-        return self.spark.read.parquet(committed[load])
+        return self._frame(committed[load])
 
     def write(
         self,
@@ -130,7 +147,10 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        try:
+            writer.parquet(path)
+        finally:
+            self._listings.pop(name, None)
         return path
 
     def row_count(self, name: str) -> int:
