@@ -51,3 +51,25 @@ def test_current_lines_shuffle_each_side_once(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_merges_shuffle_each_side_once(spark):
+    import datetime as dt
+
+    from orderlake.operators.merge import scd2_merge, upsert
+
+    fact = spark.createDataFrame([("o1", "p1", 1.0)], "order_id string, product_id string, v double")
+    dim = spark.createDataFrame(
+        [("c1", "A", "X", dt.date(2024, 1, 1), None, True)],
+        "customer_id string, customer_city string, customer_state string, start_date date, "
+        "end_date date, is_current boolean",
+    )
+    snap = dim.select("customer_id", "customer_city", "customer_state")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        upsert_plan = _plan(upsert(fact, fact, ["order_id", "product_id"]))
+        scd2_plan = _plan(scd2_merge(dim, snap, dt.date(2024, 1, 2)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert upsert_plan.count("Exchange hashpartitioning") == 2
+    assert scd2_plan.count("Exchange hashpartitioning") == 2
