@@ -151,41 +151,93 @@ def _similar(percent: int) -> Column:
     return estimated_similarity(F.col("x.signature"), F.col("y.signature")) >= percent / 100 - MARGIN
 
 
-def _across_components(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs of sets that share a bucket but no component.
+def _families(sets: DataFrame) -> DataFrame:
+    """(centre, node): every set that shares a bucket with another, under the bucket's centre.
 
-    Per bucket, only the sets outside its largest component are compared with the
-    others. Both sides are cut into blocks, so neither a hot bucket nor its pairs meet
-    in one task.
+    The centre is the set with the most bucket mates over all bands, which in a group of
+    edited copies is the text they stem from. The buckets of such a group have the same
+    centre, so their members appear once and not once per band.
     """
-    rows = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+    buckets = sets.select("node", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(buckets.join(shared, "bucket"), "buckets")
+    mates = members.groupBy("node").agg(F.sum("n").alias("mates"))
+    centres = members.join(mates, "node").groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("centre"))
+    return stored(members.join(centres, "bucket").select("centre", "node").distinct(), "families")
+
+
+def _compare_blocks(percent: int):
+    """Link the sets of one side to those of the other that belong to other components."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        sets = list(shingle_sets(block["text"].combine_chunks())) if block.num_rows else []
+        marks = np.array([int(s.sum().astype(np.int64)) for s in sets])
+        usable = marks == block["mark"].to_numpy()  # the others are further texts of a repeated id
+        nodes, component, left = (block[c].to_numpy() for c in ("node", "component", "left"))
+        component = component.copy()
+        known, places = np.unique(np.concatenate(sets), return_inverse=True)
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        right = np.flatnonzero(usable & ~left)
+        links: list[tuple[int, int]] = []
+        if len(right):
+            of_right = np.concatenate([places[ends[k] - sizes[k] : ends[k]] for k in right])
+            starts = np.cumsum(sizes[right]) - sizes[right]
+            present = np.zeros(len(known), bool)
+            for k in np.flatnonzero(usable & left):
+                own = places[ends[k] - sizes[k] : ends[k]]
+                present[own] = True
+                shared = np.add.reduceat(present[of_right], starts, dtype=np.int64)
+                present[own] = False
+                similar = 100 * shared >= percent * (sizes[k] + sizes[right] - shared)
+                linked = right[similar & (component[right] != component[k])]
+                # One link joins two components; all further ones between them are implied.
+                joined, first = np.unique(component[linked], return_index=True)
+                links += [(int(nodes[k]), int(nodes[m])) for m in linked[first]]
+                component[np.isin(component, joined)] = component[k]
+        return pa.table({c: pa.array([x[i] for x in links], pa.int64()) for i, c in enumerate("ab")})
+
+    return compare
+
+
+def _links_across(families: DataFrame, sets: DataFrame, components: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one family that belong to different components.
+
+    Per family, only the sets outside its largest component are compared with the
+    others. Both sides are cut into blocks, so a hot family is spread over many tasks.
+    Sets without an estimated match are left out before any text is moved, and a block
+    returns no more links than it joins components.
+    """
+    rows = families.join(components, "node", "left").select(
+        "centre", "node", F.coalesce("component", "node").alias("component")
     )
     largest = (
-        rows.groupBy("bucket", "component")
+        rows.groupBy("centre", "component")
         .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
+        .groupBy("centre")
         .agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
         .where("parts > 1")
         .select(
-            "bucket",
+            "centre",
             F.col("top.component").alias("top"),
-            F.ceil(F.col("n") / BLOCK).alias("y_blocks"),
             F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("x_blocks"),
+            F.ceil(F.col("n") / BLOCK).alias("y_blocks"),
         )
     )
-    rows = rows.join(largest, "bucket").join(sets.select("node", "signature"), "node")
+    rows = stored(rows.join(largest, "centre").join(sets.select("node", "id", "mark_a", "signature"), "node"), "contested")
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    columns = ["bucket", "node", "component", "signature"]
+    columns = ["centre", "node", "id", "mark_a", "component", "signature"]
     x = rows.where("component != top").select(*columns, own("x_blocks").alias("i"), every("y_blocks").alias("j"))
     y = rows.select(*columns, every("x_blocks").alias("i"), own("y_blocks").alias("j"))
-    same_block = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("bucket", "i", "j")]
-    apart = F.col("x.component") != F.col("y.component")
-    pairs = x.alias("x").join(y.alias("y"), [*same_block, apart, _similar(percent)])
-    return pairs.select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    ).distinct()
+    met = [*(F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("centre", "i", "j")), F.col("x.component") != F.col("y.component")]
+    near = [*met, _similar(percent)]
+    x = stored(x.alias("x").join(y.alias("y"), near, "left_semi"), "contested")
+    y = y.alias("y").join(x.alias("x"), near, "left_semi")
+    both = x.withColumn("left", F.lit(True)).unionAll(y.withColumn("left", F.lit(False)))
+    blocks = both.select("centre", "i", "j", "left", "node", "id", "component", F.col("mark_a").alias("mark")).join(texts, "id")
+    return blocks.groupBy("centre", "i", "j").applyInArrow(_compare_blocks(percent), "a long, b long")
 
 
 def near_duplicates(
@@ -198,9 +250,9 @@ def near_duplicates(
     and are linked with nothing. Rows that repeat an id count as one document with the
     links of each of its texts. Rows with a null id are kept and have no component.
 
-    Copies with equal shingle sets are first reduced to one row. In every band's bucket
-    each set is then compared with one centre, which joins most groups without listing
-    their pairs. Buckets that still hold several components are compared across them.
+    Copies with equal shingle sets are first reduced to one row. Sets that share a band's
+    bucket are then compared with the bucket's centre, which joins most groups without
+    listing their pairs. What is still apart is compared in blocks.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema = "key long, id long, n_shingles long, mark_a long, mark_b long, signature array<long>, bands array<long>"
@@ -214,26 +266,18 @@ def near_duplicates(
     )
     sets = stored(sets.select(F.col("first.key").alias("node"), F.col("first.id").alias("id"), *same, "signature", "bands"), "sets")
 
-    buckets = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("node"), "node")).alias("first"), F.count("*").alias("n")
-    )
-    shared = shared.where("n > 1").select("bucket", F.col("first.node").alias("centre"))
-    members = stored(buckets.join(shared, "bucket"), "buckets")
-
-    pairs = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    families = _families(sets)
     by_centre = stored(
-        pairs.join(sets.select(F.col("node").alias("a"), "signature").alias("x"), "a")
+        families.where("node != centre")
+        .select(F.col("centre").alias("a"), F.col("node").alias("b"))
+        .join(sets.select(F.col("node").alias("a"), "signature").alias("x"), "a")
         .join(sets.select(F.col("node").alias("b"), "signature").alias("y"), "b")
         .where(_similar(percent))
         .select("a", "b"),
         "pairs",
     )
     links = stored(_confirmed(by_centre, sets, rows, percent), "links")
-    tested = by_centre.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = _across_components(members, sets, connected_components(links), percent)
-    across = stored(across.join(tested, ["a", "b"], "left_anti"), "pairs")
-    links = links.unionAll(_confirmed(across, sets, rows, percent))
+    links = links.unionAll(_links_across(families, sets, connected_components(links), rows, percent))
 
     of_set = usable.select("key", "id", *same).join(sets.select("node", *same), same).select("key", "id", "node")
     of_set = stored(of_set, "copies")
