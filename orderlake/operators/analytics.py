@@ -9,7 +9,7 @@ are bounded by the number of months, not by a customer's number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def _price0():
     return F.coalesce(F.col("price"), F.lit(0.0))
 
 
+def exact_revenue() -> Column:
+    """Sum of prices that does not depend on the order of addition, so equal revenues tie."""
+    return F.sum(_price0().cast("decimal(38,10)"))
+
+
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Adds ``category``: the line's product category in the dimension, NULL when unknown."""
     p = products.select(
@@ -126,11 +131,12 @@ def top_products_by_revenue(lines: DataFrame, k: int = 100) -> DataFrame:
     per_product = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.sum(_price0()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        .agg(exact_revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
     top = per_product.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def top_sellers_per_category(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
@@ -143,10 +149,11 @@ def top_sellers_per_category(lines: DataFrame, products: DataFrame, k: int = 3)
         with_category(lines.where(F.col("seller_id").isNotNull()), products)
         .where(F.col("category").isNotNull())
         .groupBy("category", "seller_id")
-        .agg(F.sum(_price0()).alias("revenue"))
+        .agg(exact_revenue().alias("revenue"))
     )
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return per_seller.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+    ranked = per_seller.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+    return ranked.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def city_rank_within_state(lines: DataFrame, current: DataFrame) -> DataFrame:
@@ -154,10 +161,10 @@ def city_rank_within_state(lines: DataFrame, current: DataFrame) -> DataFrame:
     per_city = (
         with_current_address(lines, current, how="inner")
         .groupBy("customer_state", "customer_city")
-        .agg(F.sum(_price0()).alias("revenue"))
+        .agg(exact_revenue().alias("revenue"))
     )
     w = Window.partitionBy("customer_state").orderBy(F.col("revenue").desc())
-    return per_city.withColumn("rank", F.rank().over(w))
+    return per_city.withColumn("rank", F.rank().over(w)).withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:

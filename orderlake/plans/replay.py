@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.cleanse import SNAPSHOT_COLUMNS, customer_snapshots, products_dimension
 from orderlake.operators.facts import FACT_COLUMNS, order_fact_build, payments_per_order
 from orderlake.operators.merge import AmbiguousMergeError, merge_or_fail, scd2_merge
-from orderlake.session import new_work_dir
+from orderlake.session import files_state, new_work_dir
 from orderlake.sources import extracts as X
 from orderlake.sources.tables import TableStore
 
@@ -165,12 +165,12 @@ def replay_history(spark: SparkSession, data_dir: str, store: TableStore | None
     return replay
 
 
-_REPLAYS: dict[tuple[str, str], Replay] = {}
+_REPLAYS: dict[tuple[str, str, int], Replay] = {}
 
 
 def replayed(spark: SparkSession, data_dir: str) -> Replay:
-    """The replay of ``data_dir`` in this application, computed once and reused."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The replay of ``data_dir`` in this application, computed once and reused while its files stay the same."""
+    key = (spark.sparkContext.applicationId, data_dir, files_state(spark, data_dir))
     if key not in _REPLAYS:
         _REPLAYS[key] = replay_history(spark, data_dir)
     return _REPLAYS[key]

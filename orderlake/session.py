@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -49,8 +49,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root, unique to one call."""
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def files_state(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file below ``data_dir`` is added, removed or rewritten.
+
+    Only names, sizes and modification times are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    marks = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("mark"))
+    return int(marks.agg(F.coalesce(F.sum("mark"), F.lit(0))).first()[0])

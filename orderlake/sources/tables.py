@@ -155,3 +155,18 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+    def names(self) -> list[str]:
+        """Tables with a completed load."""
+        return sorted(n for n in _list_dirs(self.spark, self.root) if self.committed(n))
+
+    def register_views(self, at_or_before: int | None = None, suffix: str = "") -> list[str]:
+        """Let SQL read every stored table by name, as it stands now or after an earlier load.
+
+        ``suffix`` keeps the views of an earlier load apart from the plain names. Tables
+        without a load that early are left out. Returns the names of the views.
+        """
+        names = [n for n in self.names() if self.exists(n, at_or_before)]
+        for name in names:
+            self.read(name, at_or_before).createOrReplaceTempView(name + suffix)
+        return [name + suffix for name in names]

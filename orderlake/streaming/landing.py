@@ -39,10 +39,13 @@ def landing_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(landing_dir)
+    return _with_lineage(reader.csv(landing_dir), run_pattern)
+
+
+def _with_lineage(rows: DataFrame, run_pattern: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     run = F.regexp_extract(path, run_pattern, 1)
-    return df.select(
+    return rows.select(
         *TEXT_SCHEMA.fieldNames(),
         path.alias("source_file"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -50,6 +53,22 @@ def landing_stream(
     )
 
 
+def empty_landing_file(
+    spark: SparkSession, landing_dir: str, file_name: str, run_no: int, run_pattern: str = RUN_PATTERN
+) -> DataFrame | None:
+    """The (empty) rows of a run's landing file if it has landed without data lines, else None.
+
+    The file is found by listing names; its content is read up to the first row.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
+    run = F.regexp_extract("path", run_pattern, 1)
+    landed = [r.path for r in files.load(landing_dir).where(run == str(run_no)).select("path").collect()]
+    if not landed:
+        return None
+    rows = _with_lineage(spark.read.options(**CSV_OPTIONS).schema(TEXT_SCHEMA).csv(landed), run_pattern)
+    return rows if rows.isEmpty() else None
+
+
 def entity_rows(rows: DataFrame, raw_table: str, parse: bool = True) -> DataFrame:
     """The rows of one entity's files under its declared field names (parsed by default)."""
     schema, file_name, _ = ENTITIES[raw_table]

@@ -22,7 +22,7 @@ from orderlake.operators.facts import order_fact_build, payments_per_order
 from orderlake.operators.merge import AmbiguousMergeError
 from orderlake.plans.replay import merge_customer_run, merge_fact_run
 from orderlake.sources.tables import TableStore
-from orderlake.streaming.landing import entity_rows, landing_stream
+from orderlake.streaming.landing import empty_landing_file, entity_rows, landing_stream
 
 RunHandler = Callable[[int, Mapping[str, DataFrame]], str]
 
@@ -41,6 +41,7 @@ class RunApplier:
     ):
         self.spark, self.store, self.needs = spark, store, tuple(needs)
         self.apply_run, self.runs, self.catalog = apply_run, sorted(runs), catalog
+        self.landing_dir: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -65,7 +66,17 @@ class RunApplier:
         return set(self.store.committed("run_log"))
 
     def _landed(self, raw_table: str, run_no: int) -> bool:
-        return run_no in self.store.committed(f"landed_{raw_table}")
+        return run_no in self.store.committed(f"landed_{raw_table}") or self._landed_empty(raw_table, run_no)
+
+    def _landed_empty(self, raw_table: str, run_no: int) -> bool:
+        """Stage a landed file that has a header only: it brings no rows, yet its run is complete."""
+        if self.landing_dir is None:
+            return False
+        file = empty_landing_file(self.spark, self.landing_dir, _file_of(raw_table), run_no)
+        if file is None:
+            return False
+        self.store.write(entity_rows(file, raw_table), f"landed_{raw_table}", run_no, replace_schema=True)
+        return True
 
     def _apply_ready(self) -> None:
         done = self.applied()
@@ -98,6 +109,7 @@ def start_run_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the landing-folder stream feeding ``applier``; ``available_now`` processes what has landed and stops."""
+    applier.landing_dir = landing_dir
     writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(applier).option(
         "checkpointLocation", checkpoint
     )
