@@ -114,8 +114,8 @@ SELECT table_name, run_no, rows, distinct_rows, rows - distinct_rows AS repeated
 def order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine lines with a missing key or unparsable money; load the rest.
 
-    Both outputs are written from one tagged pass over the lines, so each line
-    lands in exactly one of them. Returns the stored quarantine.
+    The reason depends on the line alone, so each line lands in exactly one of
+    the two outputs. Returns the stored quarantine.
     """
     raw = X.read_raw(spark, data_dir, "shop_order_items")
     tagged = raw.select(
@@ -123,8 +123,6 @@ def order_items_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         U.quarantine_reason(raw).alias("reason"),
     )
     store = TableStore(spark, new_work_dir(spark, "quarantine"))
-    path = store.write(tagged, "order_items_tagged", 0, replace_schema=True)
-    tagged = spark.read.parquet(path)
     store.write(tagged.where(F.col("reason").isNotNull()), "order_items_quarantine", 0, replace_schema=True)
     clean = X.parse_fields(tagged.where(F.col("reason").isNull()).drop("reason"), "shop_order_items")
     store.write(clean, "order_items_loaded", 0, replace_schema=True)

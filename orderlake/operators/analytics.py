@@ -252,32 +252,12 @@ def order_size_distribution(lines: DataFrame) -> DataFrame:
     )
 
 
-def lower_median(values: DataFrame, key: str, value: str, bucket_width: float = 1.0 / 60) -> DataFrame:
-    """Exact lower median (the ceil(n/2)-th smallest ``value``) per ``key``.
+def approval_delay_by_day(lines: DataFrame) -> DataFrame:
+    """Approval delay in hours per purchase day: mean, lower median and maximum.
 
-    Selection in two levels, so no task holds a whole group: a histogram of
-    ``bucket_width`` buckets per key (a partial aggregate) finds the bucket
-    holding the wanted rank, then only that bucket's rows are ranked.
+    The median counts orders per distinct delay. Times are in whole seconds, so a day
+    has as many counts as its longest delay has seconds, however many orders it has.
     """
-    b = F.floor(F.col(value) / F.lit(bucket_width))
-    hist = values.withColumn("_b", b).groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    per_key = Window.partitionBy(key)
-    running = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (
-        hist.withColumn("_n", F.sum("_c").over(per_key))
-        .withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_k", F.ceil(F.col("_n") / 2))
-    )
-    target = hist.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k"))).select(
-        key, "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_rank")
-    )
-    in_bucket = values.withColumn("_b", b).join(target, [key, "_b"])
-    ranked = in_bucket.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(value)))
-    return ranked.where(F.col("_r") == F.col("_rank")).select(key, F.col(value).alias("median"))
-
-
-def approval_delay_by_day(lines: DataFrame) -> DataFrame:
-    """Approval delay in hours per purchase day: mean, lower median and maximum."""
     headers = (
         lines.select("order_id", "purchase_ts", "approved_ts")
         .dropDuplicates(["order_id"])
@@ -287,15 +267,12 @@ def approval_delay_by_day(lines: DataFrame) -> DataFrame:
         F.unix_micros("approved_ts") - F.unix_micros("purchase_ts")
     ) / F.lit(3_600_000_000.0)
     delays = headers.select(F.to_date("purchase_ts").alias("day"), delay.alias("delay"))
-    stats = delays.groupBy("day").agg(
+    return delays.groupBy("day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("delay").alias("mean_delay_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay_hours"),
         F.max("delay").alias("max_delay_hours"),
     )
-    median = lower_median(delays, "day", "delay").withColumnRenamed("median", "median_delay_hours")
-    return stats.join(median, "day").select(
-        "day", "orders", "mean_delay_hours", "median_delay_hours", "max_delay_hours"
-    )
 
 
 def shipping_share_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ in a single pass instead of looping over runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,20 +21,6 @@ def _run_col(df: DataFrame) -> Column:
     return F.col("run_no") if "run_no" in df.columns else F.lit(None).cast("bigint")
 
 
-def _unpivot(wide: DataFrame, ids: Sequence[str], names: Sequence[str], value_cols: dict[str, str]) -> DataFrame:
-    """Rows ``ids + column_name + values`` from one column group per name."""
-    parts = []
-    for n in names:
-        parts.append(
-            wide.select(
-                *ids,
-                F.lit(n).alias("column_name"),
-                *[F.col(pattern.format(n)).alias(out) for out, pattern in value_cols.items()],
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
 def parse_rejects(raw: DataFrame, table: str) -> DataFrame:
     """Per run and typed column: non-empty texts, and those the field rules turn into NULL."""
     schema = ENTITIES[table][0]
@@ -50,13 +35,15 @@ def parse_rejects(raw: DataFrame, table: str) -> DataFrame:
             F.count_if(non_empty & parsed.isNull()).alias(f"{f.name}__rejected"),
         ]
     wide = raw.groupBy(_run_col(raw).alias("run_no")).agg(*aggs)
-    long = _unpivot(
-        wide,
-        ["run_no"],
-        [f.name for f in typed],
-        {"non_empty": "{}__non_empty", "rejected": "{}__rejected"},
-    )
-    return long.select(
+    per_column = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.col(f"{f.name}__non_empty").alias("non_empty"),
+            F.col(f"{f.name}__rejected").alias("rejected"),
+        )
+        for f in typed
+    ]
+    return wide.select("run_no", F.inline(F.array(*per_column))).select(
         F.lit(table).alias("table_name"), "column_name", "run_no", "non_empty", "rejected"
     )
 
@@ -65,7 +52,7 @@ def load_audit(raw: DataFrame, table: str) -> DataFrame:
     """Per run: rows, distinct non-NULL keys (exact text), NULL keys and the run's file."""
     key = F.col(raw.columns[0])
     source = (
-        F.when(F.count_distinct("source_file") == 1, F.min("source_file"))
+        F.when(F.min("source_file") == F.max("source_file"), F.min("source_file"))
         if "source_file" in raw.columns
         else F.lit(None).cast("string")
     )

@@ -152,7 +152,9 @@ def order_fact_build(
         F.col("price").alias("item_revenue"),
         "shipping_charges",
     )
-    fact = o.join(i, [*run, "order_id"], "inner")
+    # Payments come before the dimensions: they share the lines' key, so the lines move by order once.
+    paid = payment_totals.select(*run, "order_id", "total_payment_value")
+    fact = o.join(i, [*run, "order_id"], "inner").join(paid, [*run, "order_id"], "left")
     if keys_from == "dimension":
         c = customers.select(*run, F.col("customer_id").alias("customer_id"))
         fact = fact.join(
@@ -166,5 +168,4 @@ def order_fact_build(
         fact = fact.withColumn("customer_id", F.col("_order_customer")).withColumn(
             "product_id", F.col("_item_product")
         )
-    fact = fact.join(payment_totals.select(*run, "order_id", "total_payment_value"), [*run, "order_id"], "left")
     return fact.select(*run, *FACT_COLUMNS)

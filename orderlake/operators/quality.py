@@ -50,11 +50,28 @@ def dq_all_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def fact_checks(fact: DataFrame, table: str = "silver_orders", keys: Sequence[str] = ("order_id",)) -> DataFrame:
-    """The three fact checks: not empty, key not NULL, key unique."""
-    return reduce(
-        DataFrame.unionByName,
-        [dq_not_empty(fact, table), dq_key_not_null(fact, table), dq_key_unique(fact, table, keys)],
+    """The three fact checks: not empty, first key not NULL, keys unique. One count per key serves all."""
+    copies = F.col("count")
+    observed = fact.groupBy(*keys).count().agg(
+        F.coalesce(F.sum(copies), F.lit(0)).alias("not_empty"),
+        F.coalesce(F.sum(F.when(F.col(keys[0]).isNull(), copies)), F.lit(0)).alias("key_not_null"),
+        F.count_if(copies > 1).alias("key_unique"),
     )
+    passed = {
+        "not_empty": F.col("not_empty") > 0,
+        "key_not_null": F.col("key_not_null") == 0,
+        "key_unique": F.col("key_unique") == 0,
+    }
+    rows = [
+        F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(table).alias("table_name"),
+            F.col(check).cast("bigint").alias("observed"),
+            ok.alias("passed"),
+        )
+        for check, ok in passed.items()
+    ]
+    return observed.select(F.inline(F.array(*rows)))
 
 
 def history_checks(history: DataFrame, table: str = "silver_customers") -> DataFrame:
@@ -85,4 +102,4 @@ def dq_gate(report: DataFrame, gated: Sequence[str] | None = None) -> DataFrame:
     if failed:
         detail = ", ".join(f"{r.check_name} on {r.table_name} (observed {r.observed})" for r in failed)
         raise QualityGateError(f"data quality failed: {detail}")
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)

@@ -97,11 +97,13 @@ def silver_stage_run(spark: SparkSession, store: TableStore, run: Run, gate_uniq
         snapshot.select("customer_id"),
         products,
     )
+    # Stored first, because the merge reads its source twice: to check the match and to apply it.
+    store.write(fact, "fact_source", k, replace_schema=True)
     # An ambiguous fact merge fails the run, but the fact keeps its previous
     # state, so the checks still run on what is stored; the error is raised last.
     fact_error = None
     try:
-        merge_fact_run(store, fact, k)
+        merge_fact_run(store, store.read_load("fact_source", k), k)
     except AmbiguousMergeError as err:
         fact_error = err
     gated = ["not_empty", "key_not_null"] + (["key_unique"] if gate_unique else [])

@@ -39,8 +39,11 @@ def merge_first_runs(store: TableStore, updates: DataFrame, batch_id: int) -> No
 
     Rows compare null-safely, NULL equal to NULL. The batch is committed as
     load ``batch_id`` from the state of the batch before, so a replayed batch
-    writes the same state again.
+    writes the same state again. The updates are stored first, so the stream's
+    state is computed once although the merge reads them twice.
     """
+    store.write(updates, "order_row_updates", batch_id, replace_schema=True)
+    updates = store.read_load("order_row_updates", batch_id)
     prior = store.latest_load(FIRST_RUN_TABLE, at_or_before=batch_id - 1)
     state = updates
     if prior is not None:

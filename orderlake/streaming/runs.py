@@ -44,12 +44,9 @@ class RunApplier:
         self.landing_dir: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._stage(batch)
-            self._apply_ready()
-        finally:
-            batch.unpersist()
+        self.store.write(batch, "landed_batches", batch_id, replace_schema=True)
+        self._stage(self.store.read_load("landed_batches", batch_id))
+        self._apply_ready()
 
     def _stage(self, batch: DataFrame) -> None:
         present = batch.select("file_name", "run_no").distinct().collect()
@@ -152,8 +149,9 @@ def fact_upsert_applier(
             snap.select("customer_id"),
             products_dimension(inputs["catalog_products"]),
         )
+        store.write(fact, "fact_source", k, replace_schema=True)
         try:
-            merge_fact_run(store, fact, k)
+            merge_fact_run(store, store.read_load("fact_source", k), k)
         except AmbiguousMergeError:
             return "failed: ambiguous merge"
         return "applied"

@@ -97,20 +97,26 @@ def test_quality_checks_and_gates(spark, fact):
         Q.dq_gate(Q.dq_all_not_empty({"gold_category": empty, "gold_orders": fact}))
     null_key = spark.createDataFrame([(None, "c1", "p1", 1.0, 1.0, 1.0, None)], FACT)
     assert Q.dq_key_not_null(null_key, "silver_orders").first().passed is False
+    of_nulls = {r.check_name: (r.observed, r.passed) for r in Q.fact_checks(null_key.union(null_key)).collect()}
+    assert of_nulls == {"not_empty": (2, True), "key_not_null": (2, False), "key_unique": (1, False)}
+    of_none = {r.check_name: (r.observed, r.passed) for r in Q.fact_checks(empty).collect()}
+    assert of_none == {"not_empty": (0, False), "key_not_null": (0, True), "key_unique": (0, True)}
 
 
-@pytest.mark.parametrize("width", [0.001, 0.5, 7.0, 1000.0])
-def test_lower_median_matches_brute_force(spark, width):
+@pytest.mark.parametrize("seed", range(4))
+def test_approval_delay_median_matches_brute_force(spark, seed):
+    import datetime as dt
     import math
     import random
 
-    from orderlake.operators.analytics import lower_median
-
-    rng = random.Random(width)
-    rows = [(k, float(rng.choice([rng.randint(-50, 50), rng.uniform(-3, 3), 2.0])))
-            for k in range(5) for _ in range(rng.randint(1, 40))]
-    df = spark.createDataFrame(rows, "key int, v double")
-    got = {r.key: r.median for r in lower_median(df, "key", "v", width).collect()}
-    for k in {r[0] for r in rows}:
-        vs = sorted(v for kk, v in rows if kk == k)
-        assert got[k] == vs[math.ceil(len(vs) / 2) - 1]
+    from orderlake.operators.analytics import approval_delay_by_day
+
+    rng = random.Random(seed)
+    delays = {day: [rng.choice([0, 30, rng.randint(-600, 90_000)]) for _ in range(rng.randint(1, 40))]
+              for day in range(1, 6)}
+    noon = {day: dt.datetime(2024, 1, day, 12) for day in delays}
+    rows = [(f"{day}-{i}", noon[day], noon[day] + dt.timedelta(seconds=s))
+            for day, seconds in delays.items() for i, s in enumerate(seconds)]
+    lines = spark.createDataFrame(rows, "order_id string, purchase_ts timestamp, approved_ts timestamp")
+    got = {r.day.day: (r.orders, r.median_delay_hours) for r in approval_delay_by_day(lines).collect()}
+    assert got == {day: (len(s), sorted(s)[math.ceil(len(s) / 2) - 1] / 3600) for day, s in delays.items()}

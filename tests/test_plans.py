@@ -3,6 +3,35 @@
 import pytest
 
 from orderlake.jobs import audits, estimates, history, reports
+from orderlake.operators.facts import order_fact_build, payments_per_order
+from orderlake.operators.quality import fact_checks
+
+
+def test_reports_scan_each_table_once(spark, sf001):
+    scans = lambda df: _plan(df).count("FileScan parquet")
+    assert scans(audits.parse_reject_report(spark, sf001)) == 5
+    assert scans(reports.approval_delay_by_day(spark, sf001)) == 2
+    assert scans(fact_checks(spark.read.parquet(f"{sf001}/shop_orders.parquet"))) == 1
+    assert "Expand" not in _plan(audits.bronze_load_audit(spark, sf001))
+
+
+def test_fact_build_shuffles_lines_by_order_once(spark):
+    orders = spark.createDataFrame([("o1", "c1", None)], "order_id string, customer_id string, purchase_ts timestamp")
+    items = spark.createDataFrame(
+        [("o1", "p1", 1.0, 1.0)], "order_id string, product_id string, price double, shipping_charges double"
+    )
+    payments = spark.createDataFrame([("o1", 2.0)], "order_id string, payment_value double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(order_fact_build(
+            orders, items, payments_per_order(payments), orders.select("customer_id"), items.select("product_id")
+        ))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Orders, items and payments by order; then both sides of each of the two dimension joins.
+    assert plan.count("Exchange hashpartitioning(order_id") == 3
+    assert plan.count("Exchange hashpartitioning") == 7
+
 
 PLANNED = [
     (reports, "order_lines_latest"),
