@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,5 +55,5 @@ def shuffled(batches: Iterable[pa.RecordBatch]) -> pa.Table:
     """All training rows of a task in an order that mixes the classes and never varies."""
     schema = pa.schema([("order", pa.int64()), ("text", pa.string()), ("label", pa.int32())])
     rows = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
-    rows = rows.sort_by([("order", "ascending"), ("text", "ascending")])
-    return rows.take(np.random.default_rng(7).permutation(rows.num_rows))
+    places = pc.sort_indices(rows, sort_keys=[("order", "ascending"), ("text", "ascending")])
+    return rows.take(places.take(pa.array(np.random.default_rng(7).permutation(rows.num_rows))))

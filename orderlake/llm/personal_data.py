@@ -43,8 +43,8 @@ def _is_iban(match: Column) -> Column:
 class Kind:
     """One kind of personal data.
 
-    ``hint`` is a cheap test that every text with a match passes. ``score`` counts
-    without context; one of the ``context`` words nearby adds to it.
+    ``valid`` confirms what the pattern finds. ``score`` counts without context; one of
+    the ``context`` words nearby adds to it.
     """
 
     pattern: str

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from orderlake.llm.words import text_slices, utf8
 
 #: Words a worker remembers; words met later are encoded each time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 _SEGMENT = 4 << 20
 _GAP = re.compile(rb"[ \t-\r]")
 _ONLY_LETTERS = re.compile(rb"[a-z]+").fullmatch

@@ -40,13 +40,14 @@ def hashed_ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     Repeats are not removed. No pair spans two texts.
     """
     words, offsets = word_hashes(texts, SEPARATORS)
+    number = lambda hashes: (hashes >> np.uint64(64 - bits)).astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    grams, owners = [words], [doc]
+    grams, owners = [number(words)], [doc]
     for gap, salt in ((1, 0xA24BAED4963EE407), (2, 0x9FB21C651E98DF25)):
         same = doc[gap:] == doc[:-gap]
-        grams.append(mix(words[:-gap][same] * np.uint64(salt) + words[gap:][same]))
+        grams.append(number(mix(words[:-gap][same] * np.uint64(salt) + words[gap:][same])))
         owners.append(doc[gap:][same])
-    return (np.concatenate(grams) >> np.uint64(64 - bits)).astype(np.int64), np.concatenate(owners)
+    return np.concatenate(grams), np.concatenate(owners)
 
 
 def train_ftrl(texts: pa.Array, labels: np.ndarray, settings: FtrlSettings) -> dict[int, float]:
@@ -56,7 +57,8 @@ def train_ftrl(texts: pa.Array, labels: np.ndarray, settings: FtrlSettings) -> d
         grams, owners = hashed_ngrams(part, settings.bits)
         key = np.unique(owners << settings.bits | grams)
         cuts = np.searchsorted(key >> settings.bits, np.arange(len(part) + 1))
-        features += [(key[a:b] & ((1 << settings.bits) - 1)) for a, b in zip(cuts[:-1], cuts[1:])]
+        numbers = (key & ((1 << settings.bits) - 1)).astype(np.int32)
+        features += [numbers[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
     bias = 1 << settings.bits
     z, n = np.zeros(bias + 1), np.zeros(bias + 1)
 

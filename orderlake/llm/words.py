@@ -46,8 +46,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
-    """Consecutive slices of a column with about ``max_bytes`` each, one text at least."""
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """Consecutive slices of a column with about ``max_bytes`` each, one text at least.
+
+    Array operations over the words of a slice take some thirty times its size in memory.
+    """
     _, offsets = utf8(texts)
     at = 0
     while at < len(texts):
