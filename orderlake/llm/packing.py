@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +109,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "ascending"), ("place", "ascending")])
-        lengths = group["length"].to_numpy()
+        order = pc.sort_indices(group, sort_keys=[("length", "ascending"), ("place", "ascending")])
+        lengths = group["length"].to_numpy()[order.to_numpy()]
         following = np.searchsorted(lengths, np.arange(capacity + 1)).tolist()
         row, sequence_id, offset = [], [], []
         base = group["group"][0].as_py() << 32
@@ -121,7 +122,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
                 sequence_id.append(base + number)
                 offset.append(at)
                 at += length
-        packed = group.take(pa.array(row, pa.int64())).drop_columns(["group", "place"])
+        packed = group.drop_columns(["group", "place"]).take(order.take(pa.array(row, pa.int64())))
         return packed.append_column("sequence_id", pa.array(sequence_id, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
 
     columns = [f for f in pieces.schema if f.name != "place"]
