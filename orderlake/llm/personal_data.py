@@ -56,6 +56,33 @@ class Kind:
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+#: Characters of an IBAN without spaces, and the countries whose numbers have that many.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The country sets the length, so words and numbers after the IBAN stay outside. No number
+# runs on into the word IBAN or a second number of its country: a tax number may stand before.
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?:(?:\x20(?!IBAN|\1[0-9]{{2}}))?[A-Z0-9]){{{length - 2}}}" for length, countries in IBAN_LENGTHS.items()
+)
+
 #: In the order in which spans are listed.
 KINDS = {
     "email": Kind(rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", context=("mail", "contact", "@")),
@@ -71,7 +98,7 @@ KINDS = {
         context=("phone", "call", "tel", "mobile", "fax"),
     ),
     "iban": Kind(
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _is_iban, 0.9, ("iban", "account", "konto", "compte", "cuenta")
+        rf"(?<![A-Za-z0-9])(?=([A-Z]{{2}})[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _is_iban, 0.9, ("iban", "account", "konto", "compte", "cuenta")
     ),
     # Three groups of digits are too common to count without a word that names them.
     "ssn": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", score=0.3, context=("ssn", "social security")),

@@ -145,6 +145,23 @@ def test_masking_replaces_spans_and_updates_the_length(spark):
     assert got == {1: ("é mail [EMAIL], IBAN [IBAN].", 28), 2: ("ssn [SSN]", 9), 3: ("078-05-1120", 3), 4: (None, None)}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Account and tax numbers are made up for the test or published as examples.
+    ibans = [
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606",
+        "NO93 8601 1117 947", "DK50 0040 0440 1162 43", "MT84MALT011000012345MTLCAST001S",
+    ]
+    after = ["", ".", " Bitte", " BIC: COBADEFFXXX", " BIC COBADEFFXXX", " 100 EUR", " 7", " A", " DE89370400440532013000"]
+    rows = [(f"{before}{iban}{rest}", before, iban, rest) for iban in ibans for rest in after for before in ("", "DK12345678 IBAN ")]
+    for row in with_personal_data(spark.createDataFrame(rows, "text string, before string, iban string, rest string"), "found").collect():
+        start = len(row.before)
+        expected = [(start, start + len(row.iban))] + [(len(row.text) - 22, len(row.text))] * row.rest.startswith(" DE")
+        assert [(s.start, s.end) for s in row.found if s.kind == "iban"] == expected, row.text
+    wrong = ["DE89370400440532013001 Bitte", "DE89370400440532013000Bitte", "DE8937040044053201300 0X", "xDE89370400440532013000"]
+    found = with_personal_data(spark.createDataFrame([(t,) for t in wrong], "text string"), "found")
+    assert not [r.text for r in found.collect() if any(s.kind == "iban" for s in r.found)]
+
+
 def test_token_files_round_trip(spark, docs, library, tmp_path):
     write_token_files(docs, str(tmp_path / "ids"), VOCABULARY, 1)
     got = sorted(read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
