@@ -7,17 +7,20 @@ stays, personal data is masked, and what remains is tokenised and packed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.llm.jobs import END_ID, quality_column, table, toxicity_column, vocabulary
+from orderlake.llm.jobs import END_ID, quality_column, table, trained_toxicity, vocabulary
 from orderlake.llm.near_duplicates import without_near_duplicates
 from orderlake.llm.packing import pack_pieces, token_pieces
 from orderlake.llm.personal_data import masked_documents
 from orderlake.llm.stored import stored
+from orderlake.llm.toxicity import toxicity_score
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents scored under 0.5 for toxicity."""
-    return docs.where(toxicity_column(docs, table(spark, data_dir, "labels")) < 0.5)
+    """Documents scored under 0.5 for toxicity; all of them if no label can train the model."""
+    model = trained_toxicity(docs, table(spark, data_dir, "labels"))
+    return docs.where(toxicity_score(model)(F.col("text")) < 0.5) if model else docs
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -45,10 +45,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trained_toxicity(docs: DataFrame, labels: DataFrame) -> dict[int, float]:
+    """The toxicity model of the labelled documents outside the held-out fold; empty if there are none."""
+    folds, fold = TOXICITY_FOLDS
+    return toxicity_model(training_texts(docs, labels, "toxic", folds=folds, fold=fold))
+
+
 def toxicity_column(docs: DataFrame, labels: DataFrame) -> Column:
     """The toxicity of each text, by a model trained on labelled documents outside the held-out fold."""
-    folds, fold = TOXICITY_FOLDS
-    return toxicity_score(toxicity_model(training_texts(docs, labels, "toxic", folds=folds, fold=fold)))(F.col("text"))
+    return toxicity_score(trained_toxicity(docs, labels))(F.col("text"))
 
 
 def quality_column(docs: DataFrame, labels: DataFrame) -> Column:

@@ -12,6 +12,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_toxic
 from orderlake.llm import near_duplicates as N
 from orderlake.llm.components import connected_components
 from orderlake.llm.labelled import training_texts
@@ -257,3 +258,8 @@ def test_classifiers_on_held_out_documents(spark):
     assert training_texts(docs, table, "toxic", folds=5, fold=0, max_per_class=10).count() == 20
     untrained = toxicity_score(toxicity_model(training_texts(docs, table.limit(0), "toxic", folds=5, fold=0)))
     assert docs.select(untrained(docs.text).alias("score")).distinct().collect() == [(0.5,)]
+
+
+def test_no_document_is_dropped_as_toxic_without_labels(spark, docs, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
