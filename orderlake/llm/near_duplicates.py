@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
@@ -297,13 +297,18 @@ def near_duplicates(
 def without_near_duplicates(
     docs: DataFrame, *, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one of smallest id.
+    """``docs`` with one row of each group of near-duplicates, the one of smallest id.
 
-    Of rows that repeat an id, the one with the least text stays. Rows with a null id stay.
+    Each row is compared by its own text, so rows that repeat an id all stay unless their
+    texts are near-duplicates. Rows with a null id stay.
     """
-    found = near_duplicates(docs, percent=percent, id_col=id_col, text_col=text_col)
-    kept = found.where(F.col("kept") & F.col("id").isNotNull()).select(F.col("id").alias("kept id")).distinct()
-    named = docs.join(kept, F.col(id_col) == F.col("kept id"), "left_semi")
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    named = named.withColumn("row of id", first).where(F.col("row of id") == 1).drop("row of id")
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    # Stored, so that every later read finds the same key at the same row.
+    rows = stored(docs.withColumn("row key", F.monotonically_increasing_id()), "rows")
+    named = rows.where(F.col(id_col).isNotNull())
+    found = near_duplicates(named, percent=percent, id_col="row key", text_col=text_col)
+    # Of a group's rows that share the smallest id, the text's hash chooses, whatever the order of the rows.
+    rank = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"), F.col("row key").alias("key"))
+    ranks = named.select("row key", rank.alias("rank"))
+    groups = found.select(F.col("id").alias("row key"), "component_id").join(ranks, "row key").groupBy("component_id")
+    kept = groups.agg(F.min("rank")["key"].alias("row key"))
+    return named.join(kept, "row key", "left_semi").unionByName(rows.where(F.col(id_col).isNull())).drop("row key")

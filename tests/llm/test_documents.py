@@ -81,6 +81,14 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert N.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_dropped_only_as_near_duplicates(spark):
+    other = PROSE[::-1]
+    rows = [(3, PROSE), (5, PROSE), (5, other), (7, other), (8, ""), (8, ""), (9, "one"), (9, "two"), (9, "two"), (None, "two")]
+    kept = N.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(3, PROSE), (5, other), (8, ""), (8, ""), (9, "one"), (9, "two"), (None, "two")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_edited_copies_around_the_threshold_match_brute_force(spark, monkeypatch):
     # Copies of one text with more and more words replaced: many pairs lie near 75 %.
     rng = np.random.default_rng(3)
