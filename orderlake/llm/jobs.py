@@ -1,8 +1,8 @@
 """Runnable jobs over a folder of corpus tables.
 
 Each takes ``(spark, data_dir)``, where ``data_dir`` holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, works on the whole table and returns one
-row per document or vector. Vocabularies are read from the folder that the environment
+``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``, works on the whole
+table and returns one row per document or vector; the source report has one per finding. Vocabularies are read from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -20,6 +20,9 @@ from orderlake.llm.passage_quality import quality_model, quality_score
 from orderlake.llm.personal_data import with_personal_data
 from orderlake.llm.piece_spans import piece_digests
 from orderlake.llm.quality_rules import quality_verdicts
+from orderlake.llm.repeated_passages import without_repeated_passages
+from orderlake.llm.source_divergence import source_divergence
+from orderlake.llm.target_sampling import resample
 from orderlake.llm.token_counts import token_counts
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.toxicity import toxicity_model, toxicity_score
@@ -134,3 +137,26 @@ def document_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
     digests = piece_digests(table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
     return digests.withColumnRenamed("id", "doc_id")
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and the words typical of each."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    drawn = resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of passages that occur elsewhere, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return without_repeated_passages(table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
