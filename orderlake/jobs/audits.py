@@ -14,6 +14,7 @@ from orderlake.jobs.extract_sql import (
     d,
     i,
     norm,
+    s,
     t,
     with_ctes,
 )
@@ -313,3 +314,21 @@ SELECT coalesce(o.run_no, d.run_no, l.run_no, p.run_no) AS run_no,
        coalesce(l.lines, 0)::BIGINT AS lines, coalesce(p.payments, 0)::BIGINT AS payments
 FROM o FULL JOIN d USING (run_no) FULL JOIN l USING (run_no) FULL JOIN p USING (run_no)""",
 )
+
+
+def product_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products added, removed or moved to another category since the previous run's catalog."""
+    return U.product_changes(products_dimension(X.catalog_exports(spark, data_dir), by_run=True))
+
+
+PRODUCT_CATALOG_CHANGES_SQL = f"""
+WITH d AS (
+  SELECT run_no, {s('product_id')} AS product_id, min({norm(s('product_category_name'))}) AS category
+  FROM catalog_exports WHERE {s('product_id')} IS NOT NULL GROUP BY ALL),
+old AS (SELECT run_no + 1 AS run_no, product_id, category FROM d WHERE run_no < (SELECT max(run_no) FROM d)),
+new AS (SELECT * FROM d WHERE run_no > (SELECT min(run_no) FROM d))
+SELECT run_no, product_id,
+       CASE WHEN old.product_id IS NULL THEN 'added' WHEN new.product_id IS NULL THEN 'removed' ELSE 'recategorised' END AS change,
+       old.category AS old_category, new.category AS new_category
+FROM old FULL JOIN new USING (run_no, product_id)
+WHERE old.product_id IS NULL OR new.product_id IS NULL OR old.category IS DISTINCT FROM new.category"""

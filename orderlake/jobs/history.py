@@ -8,25 +8,32 @@ replay is computed once per application and data folder and then reused.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs.extract_sql import (
+    CURRENT_LINES,
     CUSTOMER_SNAPSHOTS,
     PARSED_EXTRACTS,
     PRODUCTS_DIMENSION,
     with_ctes,
 )
+from orderlake.operators import audit as U
 from orderlake.operators import marts as M
 from orderlake.operators import quality as Q
 from orderlake.operators.cleanse import SNAPSHOT_COLUMNS, customer_snapshots
 from orderlake.operators.cleanse import customer_snapshot as snapshot_of
 from orderlake.operators.cleanse import products_dimension as build_products
-from orderlake.operators.facts import FACT_COLUMNS
+from orderlake.operators.analytics import with_category
+from orderlake.operators.facts import FACT_COLUMNS, order_lines_latest, payment_shares, with_address_at_purchase
 from orderlake.operators.facts import order_fact_build as build_fact
 from orderlake.operators.facts import payments_per_order as sum_payments
-from orderlake.plans.replay import replayed
-from orderlake.session import new_work_dir
+from orderlake.operators.merge import AmbiguousMergeError
+from orderlake.plans.monthly import MonthlyFact
+from orderlake.plans.replay import merge_fact_run, replayed
+from orderlake.session import new_work_dir, stored
 from orderlake.sources import extracts as X
 from orderlake.sources.tables import TableStore
 
@@ -81,12 +88,13 @@ WHERE run_no = (SELECT max(run_no) FROM extract_runs) GROUP BY order_id"""
 def _fact_of_run(spark: SparkSession, data_dir: str, run_no: int | None, keys_from: str) -> DataFrame:
     k = run_no if run_no is not None else latest_run(spark, data_dir)
     in_run = F.col("run_no") == k
+    dimensions = _snapshots(spark, data_dir).where(in_run).select("customer_id"), build_products(X.catalog(spark, data_dir))
     return build_fact(
         X.orders(spark, data_dir).where(in_run),
         X.order_items(spark, data_dir).where(in_run),
         sum_payments(X.payments(spark, data_dir).where(in_run)),
-        _snapshots(spark, data_dir).where(in_run).select("customer_id"),
-        build_products(X.catalog(spark, data_dir)),
+        # Stored, so that Spark can split the joins of a hot customer or product.
+        *(stored(d, "dimension") if keys_from == "dimension" else d for d in dimensions),
         keys_from=keys_from,
     )
 
@@ -296,3 +304,105 @@ def gold_state_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact, _, r = _gold_inputs(spark, data_dir)
     return M.gold_state_city(fact, r.customers(standard=True).where(F.col("is_current")))
+
+
+SALES_MART_COLUMNS = (
+    "order_id", "run_no", "purchase_ts", "customer_id", "customer_city", "customer_state",
+    "product_id", "category", "seller_id", "price", "shipping_charges", "payment_share",
+)
+
+
+def sales_mart_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order line with the customer's address at purchase, its category and payment share.
+
+    An order's payment is divided among its lines, so the shares add up to its total.
+    """
+    r = replayed(spark, data_dir)
+    items = X.order_items(spark, data_dir)
+    lines = with_address_at_purchase(order_lines_latest(X.orders(spark, data_dir), items), r.customers(standard=True))
+    shares = payment_shares(items, X.payments(spark, data_dir))
+    return with_category(lines, r.products()).join(shares, ["run_no", "order_id"], "left").select(*SALES_MART_COLUMNS)
+
+
+SALES_MART_POINT_IN_TIME_SQL = with_ctes(PARSED_EXTRACTS, CURRENT_LINES, CUSTOMER_SNAPSHOTS, PRODUCTS_DIMENSION) + """,
+seen AS (
+  SELECT customer_id, customer_city, customer_state, start_date,
+         lag(customer_city) OVER w AS old_city, lag(customer_state) OVER w AS old_state, row_number() OVER w AS n
+  FROM snapshots WINDOW w AS (PARTITION BY customer_id ORDER BY run_no)),
+versions AS (
+  SELECT customer_id, customer_city, customer_state, n = 1 AS is_first, start_date,
+         lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS end_date
+  FROM seen WHERE n = 1 OR customer_city IS DISTINCT FROM old_city OR customer_state IS DISTINCT FROM old_state),
+totals AS (SELECT run_no, order_id, sum(payment_value) AS total FROM payments_p GROUP BY ALL)
+SELECT l.order_id, l.run_no, l.purchase_ts, l.customer_id, v.customer_city, v.customer_state, l.product_id,
+       p.product_category_name AS category, l.seller_id, l.price, l.shipping_charges,
+       t.total / count(*) OVER (PARTITION BY l.order_id) AS payment_share
+FROM lines l
+LEFT JOIN versions v ON v.customer_id = l.customer_id AND (v.end_date IS NULL OR v.end_date > l.purchase_ts::DATE)
+  AND (v.start_date <= l.purchase_ts::DATE OR v.is_first AND l.purchase_ts IS NOT NULL) AND l.purchase_ts IS NOT NULL
+LEFT JOIN products_dim p ON p.product_id = l.product_id
+LEFT JOIN totals t ON t.run_no = l.run_no AND t.order_id = l.order_id"""
+
+
+def order_fact_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows inserted, updated and stored per purchase month that each run changed.
+
+    The fact is kept in one folder per month. A run whose merge is ambiguous changes none.
+    """
+    return _monthly_replay(spark, data_dir)[1]
+
+
+def _monthly_replay(spark: SparkSession, data_dir: str) -> tuple[MonthlyFact, DataFrame]:
+    r = replayed(spark, data_dir)
+    fact = MonthlyFact(TableStore(spark, new_work_dir(spark, "monthly-fact")), r.fact().schema)
+    reports = []
+    for k in r.inputs.runs:
+        try:
+            reports.append(fact.merge_run(r.inputs.fact_source(k), k))
+        except AmbiguousMergeError:
+            continue
+    return fact, reduce(DataFrame.unionAll, reports)
+
+
+def category_revenue_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category totals as each run published them, with that run's own catalog as the product dimension.
+
+    A product that left the catalog drops out of later totals, and one that moved takes
+    its older rows to its new category. A run whose merge is ambiguous publishes nothing.
+    """
+    r = replayed(spark, data_dir)
+    store = TableStore(spark, new_work_dir(spark, "category-runs"))
+    store.write(build_products(X.catalog_exports(spark, data_dir), by_run=True), "run_products", 0, partition_by=("run_no",))
+    run_products = store.read("run_products").withColumn("run_no", F.col("run_no").cast("bigint"))
+    facts = build_fact(
+        X.orders(spark, data_dir),
+        X.order_items(spark, data_dir),
+        sum_payments(X.payments(spark, data_dir), by_run=True),
+        r.store.read("customer_snapshots").select(F.col("run_no").cast("bigint").alias("run_no"), "customer_id"),
+        run_products,
+        by_run=True,
+    )
+    store.write(facts, "run_facts", 0, partition_by=("run_no",))
+    for k in r.inputs.runs:
+        of_run = F.col("run_no") == k
+        store.write(run_products.where(of_run).drop("run_no"), "silver_products", k)
+        try:
+            merge_fact_run(store, store.read("run_facts").where(of_run).select(*FACT_COLUMNS), k)
+        except AmbiguousMergeError:
+            continue
+        totals = M.gold_category(store.read("silver_orders"), store.read("silver_products"))
+        store.write(M.sort_by_key(totals, "category"), "gold_category", k)
+    published = [store.read_load("gold_category", k).withColumn("run_no", F.lit(k).cast("bigint")) for k in sorted(store.committed("gold_category"))]
+    return reduce(DataFrame.unionAll, published).select("run_no", "category", "total_revenue", "total_shipping_charges", "total_payment_v")
+
+
+def fact_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, orders whose payment in the fact stored after it disagrees with the payments it delivered."""
+    r = replayed(spark, data_dir)
+    orders, payments = X.orders(spark, data_dir), X.payments(spark, data_dir)
+    found = [
+        U.payment_drift(r.fact(as_of=k), orders.where(F.col("run_no") == k), payments.where(F.col("run_no") == k))
+        .select(F.lit(k).cast("bigint").alias("run_no"), "*")
+        for k in r.inputs.runs
+    ]
+    return reduce(DataFrame.unionAll, found)

@@ -5,6 +5,8 @@ on an eighth of all lines, one account on 3% of orders) are handled by
 aggregating before any shuffle on them: grouped sums and counts combine
 map-side, and per-customer logic runs on (customer, month) aggregates, which
 are bounded by the number of months, not by a customer's number of lines.
+Dimensions are joined to such aggregates too: a hot product then meets its
+category in a few rows, not in one task with all of its lines.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ def _price0():
 
 
 def exact_revenue() -> Column:
-    """Sum of prices that does not depend on the order of addition, so equal revenues tie."""
-    return F.sum(_price0().cast("decimal(38,10)"))
+    """Sum of prices without the last digits of a double, so equal revenues tie whatever the order of addition."""
+    return F.round(F.sum(_price0()), 4)
 
 
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,32 +54,40 @@ def seller_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def _add_up(rows: DataFrame, keys: list[str], *sums: str) -> DataFrame:
+    """Sums of earlier sums and counts per key."""
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
+
+
 def category_city_revenue(lines: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
     """Lines and revenue per (category, current city, current state), NULLs as values."""
-    enriched = with_current_address(with_category(lines, products), current)
-    return enriched.groupBy("category", "customer_city", "customer_state").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue")
-    )
+    bought = lines.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    address = ["customer_city", "customer_state"]
+    by_city = _add_up(with_current_address(bought, current), ["product_id", *address], "lines", "revenue")
+    return _add_up(with_category(by_city, products), ["category", *address], "lines", "revenue")
 
 
 def state_monthly_revenue(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and shipping per (current state, purchase month)."""
-    enriched = with_current_address(lines, current).withColumn("month", _month())
-    return enriched.groupBy("customer_state", "month").agg(
+    """Distinct orders, revenue and shipping per (current state, purchase month).
+
+    An order has one customer and one purchase time, so its customer's counts add up.
+    """
+    of_customer = lines.groupBy("customer_id", _month().alias("month")).agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").alias("revenue"),
         F.sum("shipping_charges").alias("shipping"),
     )
+    return _add_up(with_current_address(of_customer, current), ["customer_state", "month"], "orders", "revenue", "shipping")
 
 
 def monthly_category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, revenue and shipping per (purchase month, category)."""
-    enriched = with_category(lines, products).withColumn("month", _month())
-    return enriched.groupBy("month", "category").agg(
+    of_product = lines.groupBy(_month().alias("month"), "product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("price").alias("revenue"),
         F.sum("shipping_charges").alias("shipping"),
     )
+    return _add_up(with_category(of_product, products), ["month", "category"], "lines", "revenue", "shipping")
 
 
 def payment_type_monthly(latest_payments: DataFrame) -> DataFrame:
@@ -135,8 +145,7 @@ def top_products_by_revenue(lines: DataFrame, k: int = 100) -> DataFrame:
     )
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
     top = per_product.orderBy(*order).limit(k)
-    top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return top.withColumn("revenue", F.col("revenue").cast("double"))
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_sellers_per_category(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
@@ -145,26 +154,27 @@ def top_sellers_per_category(lines: DataFrame, products: DataFrame, k: int = 3)
     ``rank() <= k`` plans as a window group limit, so each task keeps only
     its own top sellers per category before the shuffle.
     """
+    sold = lines.where(F.col("seller_id").isNotNull()).groupBy("product_id", "seller_id").agg(F.sum(_price0()).alias("price"))
     per_seller = (
-        with_category(lines.where(F.col("seller_id").isNotNull()), products)
+        with_category(sold, products)
         .where(F.col("category").isNotNull())
         .groupBy("category", "seller_id")
         .agg(exact_revenue().alias("revenue"))
     )
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    ranked = per_seller.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-    return ranked.withColumn("revenue", F.col("revenue").cast("double"))
+    return per_seller.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
 def city_rank_within_state(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Revenue per (state, city) of customers with a current row, ranked within the state."""
+    spent = lines.groupBy("customer_id").agg(F.sum(_price0()).alias("price"))
     per_city = (
-        with_current_address(lines, current, how="inner")
+        with_current_address(spent, current, how="inner")
         .groupBy("customer_state", "customer_city")
         .agg(exact_revenue().alias("revenue"))
     )
     w = Window.partitionBy("customer_state").orderBy(F.col("revenue").desc())
-    return per_city.withColumn("rank", F.rank().over(w)).withColumn("revenue", F.col("revenue").cast("double"))
+    return per_city.withColumn("rank", F.rank().over(w))
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
@@ -277,10 +287,11 @@ def approval_delay_by_day(lines: DataFrame) -> DataFrame:
 
 def shipping_share_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and shipping per category (NULL as 0) and shipping's share of their sum."""
-    per_cat = with_category(lines, products).groupBy("category").agg(
+    of_product = lines.groupBy("product_id").agg(
         F.sum(_price0()).alias("revenue"),
         F.sum(F.coalesce(F.col("shipping_charges"), F.lit(0.0))).alias("shipping"),
     )
+    per_cat = _add_up(with_category(of_product, products), ["category"], "revenue", "shipping")
     paid = F.col("revenue") + F.col("shipping")
     return per_cat.withColumn(
         "shipping_share", F.when(paid != 0, F.col("shipping") / paid)

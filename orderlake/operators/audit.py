@@ -290,3 +290,51 @@ def run_delivery_summary(
     )
     counts = ["order_rows", "orders", "first_deliveries", "redeliveries", "late_orders", "lines", "payments"]
     return out.select("run_no", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def product_changes(products: DataFrame) -> DataFrame:
+    """Products that differ between the dimensions of consecutive runs: added, removed or recategorised.
+
+    ``products`` holds the dimension of every run with its ``run_no``. A change to or from
+    a NULL category counts. The first run has nothing to be compared with.
+    """
+    p = products.select("run_no", "product_id", F.col("product_category_name").alias("category"))
+    old = p.select((F.col("run_no") + 1).alias("run_no"), "product_id", F.col("category").alias("old_category"), F.lit(True).alias("was"))
+    new = p.select("run_no", "product_id", F.col("category").alias("new_category"), F.lit(True).alias("is"))
+    # Runs that have a predecessor: one small row each.
+    runs = p.select("run_no").distinct()
+    pairs = runs.join(runs.select((F.col("run_no") + 1).alias("run_no")), "run_no")
+    change = (
+        F.when(F.col("was").isNull(), "added")
+        .when(F.col("is").isNull(), "removed")
+        .when(~F.col("old_category").eqNullSafe(F.col("new_category")), "recategorised")
+    )
+    both = old.join(new, ["run_no", "product_id"], "full_outer").join(pairs, "run_no", "left_semi")
+    return both.withColumn("change", change).where("change is not null").select(
+        "run_no", "product_id", "change", "old_category", "new_category"
+    )
+
+
+def payment_drift(fact: DataFrame, orders: DataFrame, payments: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Orders of one run whose payment in the stored fact disagrees with the run's payment rows.
+
+    Checked are the orders that the run's order or payment rows name. ``drifted`` orders
+    have stored rows whose total differs by more than ``tolerance``, or is missing on one
+    side; ``not_in_fact`` ones were paid but have no stored row.
+    """
+    delivered = orders.select("order_id", F.lit(None).cast("double").alias("payment_value"), F.lit(False).alias("paid"))
+    delivered = delivered.unionByName(payments.select("order_id", "payment_value", F.lit(True).alias("paid")))
+    checked = delivered.where("order_id is not null").groupBy("order_id").agg(
+        F.sum("payment_value").alias("file_payment"), F.max("paid").alias("paid")
+    )
+    stored = fact.groupBy("order_id", "total_payment_value").agg(F.count(F.lit(1)).alias("n"))
+    apart = F.abs(F.col("file_payment") - F.col("total_payment_value")) > tolerance
+    differs = F.coalesce(apart, F.col("file_payment").isNull() != F.col("total_payment_value").isNull())
+    found = checked.join(stored, "order_id", "left").groupBy("order_id", "file_payment", "paid").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(differs & F.col("n").isNotNull(), F.col("n"))), F.lit(0)).alias("differing_rows"),
+    )
+    status = F.when(F.col("differing_rows") > 0, "drifted").when((F.col("fact_rows") == 0) & F.col("paid"), "not_in_fact")
+    return found.withColumn("status", status).where("status is not null").select(
+        "order_id", "status", "file_payment", "fact_rows", "differing_rows"
+    )

@@ -98,16 +98,17 @@ def latest_customer_rows(customers: DataFrame) -> DataFrame:
     ).select("customer_id", "customer_city", "customer_state", "run_no")
 
 
-def products_dimension(catalog: DataFrame) -> DataFrame:
+def products_dimension(catalog: DataFrame, by_run: bool = False) -> DataFrame:
     """Product id and normalised category, one row per product.
 
     Several rows of one id keep the smallest normalised category by code
     point; ``min`` skips NULLs, so the category is NULL only when no row has
-    one. A plain aggregate, so it combines map-side before the shuffle.
+    one. A plain aggregate, so it combines map-side before the shuffle. With ``by_run``
+    each run's export gives its own dimension.
     """
     return (
         catalog.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy(*["run_no"] * by_run, "product_id")
         .agg(F.min(normalize_text("product_category_name")).alias("product_category_name"))
     )
 

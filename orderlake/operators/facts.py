@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import dedup_first
+from orderlake.session import stored
 
 FACT_COLUMNS = (
     "order_id",
@@ -134,7 +135,7 @@ def order_fact_build(
     customer snapshot and the product dimension, so unknown ids become NULL;
     with ``keys_from='fact'`` the rows keep their own ids and the dimensions
     are not joined at all. Payment totals hold one row per key, so they never
-    multiply rows.
+    multiply rows. With ``by_run``, products that have a ``run_no`` are those of that run.
     """
     if keys_from not in ("dimension", "fact"):
         raise ValueError(f"keys_from must be 'dimension' or 'fact', not {keys_from!r}")
@@ -162,10 +163,44 @@ def order_fact_build(
             [fact[k] == c[k] for k in run] + [fact._order_customer == c.customer_id],
             "left",
         ).drop(*[c[k] for k in run])
-        p = products.select(F.col("product_id").alias("product_id"))
-        fact = fact.join(p, fact._item_product == p.product_id, "left")
+        of_run = [c for c in run if c in products.columns]
+        p = products.select(*of_run, F.col("product_id").alias("product_id"))
+        fact = fact.join(
+            p, [fact[k] == p[k] for k in of_run] + [fact._item_product == p.product_id], "left"
+        ).drop(*[p[k] for k in of_run])
     else:
         fact = fact.withColumn("customer_id", F.col("_order_customer")).withColumn(
             "product_id", F.col("_item_product")
         )
     return fact.select(*run, *FACT_COLUMNS)
+
+
+def with_address_at_purchase(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """``lines`` with the city and state that the customer had on the UTC day of purchase.
+
+    ``history`` is a type-2 history. A purchase before the customer's first version takes
+    the first. Both are NULL without a purchase time or a known customer. The versions of a
+    customer, at most one per run, are gathered into one row, so no line is lost or doubled.
+    """
+    version = F.struct("start_date", "end_date", "customer_city", "customer_state")
+    versions = history.groupBy(F.col("customer_id").alias("_cid")).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    # Stored, so that Spark can split the join of a hot customer.
+    versions = stored(versions, "versions")
+    day = F.to_date("purchase_ts")
+    valid = F.filter("_versions", lambda v: (v["start_date"] <= day) & (v["end_date"].isNull() | (v["end_date"] > day)))
+    first = F.get("_versions", F.lit(0))
+    at = F.when(day < first["start_date"], first).otherwise(F.get(valid, F.lit(0)))
+    return (
+        lines.join(versions, lines.customer_id == versions._cid, "left")
+        .withColumn("_at", F.when(day.isNotNull(), at))
+        .withColumns({c: F.col("_at")[c] for c in ("customer_city", "customer_state")})
+        .drop("_cid", "_versions", "_at")
+    )
+
+
+def payment_shares(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """(run_no, order_id, payment_share): a delivery's payment total over its number of lines."""
+    lines = items.groupBy("run_no", "order_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return lines.join(payments_per_order(payments, by_run=True), ["run_no", "order_id"]).select(
+        "run_no", "order_id", (F.col("total_payment_value") / F.col("_lines")).alias("payment_share")
+    )

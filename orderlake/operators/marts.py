@@ -98,12 +98,8 @@ def sort_by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def low_revenue_cities(gold_city: DataFrame, below: float = 1000.0) -> DataFrame:
-    """Cities whose revenue is strictly below ``below``, revenue rounded to cents.
-
-    The stored sum of doubles depends on the order of addition in its last digits, so
-    it is compared at six decimals: a city at exactly ``below`` stays out.
-    """
-    return gold_city.where(F.round("total_revenue", 6) < below).select(
+    """Cities whose stored revenue is strictly below ``below``, shown rounded to cents."""
+    return gold_city.where(F.col("total_revenue") < below).select(
         "city", F.round("total_revenue", 2).alias("total_revenue")
     )
 

@@ -130,6 +130,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     shuffled once. The source side is chosen by a presence marker, not by
     ``coalesce``, so a NULL in the source overwrites a stored value.
     """
+    return upsert_with_change(target, source, keys).select(*target.columns)
+
+
+def upsert_with_change(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`upsert` with a column ``change``: each row is kept, updated or inserted."""
     cols = target.columns
     keyed = _keys_present(keys)
     t = target.where(keyed).alias("t")
@@ -139,21 +144,28 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
     from_source = F.col(f"s.{keys[0]}").isNotNull()
+    stored_before = F.col(f"t.{keys[0]}").isNotNull()
+    change = F.when(from_source & stored_before, "updated").when(from_source, "inserted").otherwise("kept")
     merged = t.join(s, cond, "full_outer").select(
-        *[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols]
+        *[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols], change.alias("change")
     )
     return (
-        merged.unionByName(target.where(~keyed))
-        .unionByName(source.select(*cols).where(~keyed))
+        merged.unionByName(target.where(~keyed).withColumn("change", F.lit("kept")))
+        .unionByName(source.select(*cols).where(~keyed).withColumn("change", F.lit("inserted")))
     )
 
 
 def merge_or_fail(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`upsert` after checking that the match is unambiguous; raises otherwise."""
+    check_unambiguous(target, source, keys)
+    return upsert(target, source, keys)
+
+
+def check_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise when a stored row matches several source rows."""
     bad = ambiguous_keys(target, source, keys)
     if not bad.isEmpty():
         sample = [tuple(r) for r in bad.limit(3).collect()]
         raise AmbiguousMergeError(
             f"stored rows match several source rows for keys {list(keys)}, e.g. {sample}"
         )
-    return upsert(target, source, keys)

@@ -9,6 +9,7 @@ that stopped partway is restarted by running it again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,7 @@ from orderlake.operators.cleanse import SNAPSHOT_COLUMNS, customer_snapshots, pr
 from orderlake.operators.facts import order_fact_build, payments_per_order
 from orderlake.operators.merge import AmbiguousMergeError
 from orderlake.plans.replay import merge_customer_run, merge_fact_run
+from orderlake.session import stored
 from orderlake.sources.csv_load import bronze_load, bronze_table_of
 from orderlake.sources.extracts import RAW_TABLES
 from orderlake.sources.tables import TableStore
@@ -72,13 +74,18 @@ def _bronze(store: TableStore, raw_table: str, run_no: int) -> DataFrame:
 
 
 def silver_stage_run(spark: SparkSession, store: TableStore, run: Run, gate_unique: bool = False) -> DataFrame:
-    """Merge customers, replace products, load or merge the fact, then gate on the fact checks."""
+    """Merge customers, replace products, load or merge the fact, then gate on the fact checks.
+
+    An ambiguous fact merge raises at once: the fact keeps its previous state, and what
+    the stage wrote before stays.
+    """
     k = run.run_no
     bc = _bronze(store, "crm_customers", k).select(
         "customer_id", "customer_zip_code_prefix", "customer_city", "customer_state", F.lit(k).alias("run_no")
     )
     runs = spark.createDataFrame([(k, run.run_date)], "run_no bigint, run_date date")
-    snapshot = customer_snapshots(bc, runs).select(*SNAPSHOT_COLUMNS)
+    # Stored, because both the history and the fact read it.
+    snapshot = stored(customer_snapshots(bc, runs).select(*SNAPSHOT_COLUMNS), "snapshot")
     merge_customer_run(store, snapshot, k, run.run_date, "silver_customers", standard=False)
 
     store.write(products_dimension(_bronze(store, "catalog_products", k)), "silver_products", k, replace_schema=True)
@@ -97,19 +104,10 @@ def silver_stage_run(spark: SparkSession, store: TableStore, run: Run, gate_uniq
         snapshot.select("customer_id"),
         products,
     )
-    # Stored first, because the merge reads its source twice: to check the match and to apply it.
-    store.write(fact, "fact_source", k, replace_schema=True)
-    # An ambiguous fact merge fails the run, but the fact keeps its previous
-    # state, so the checks still run on what is stored; the error is raised last.
-    fact_error = None
-    try:
-        merge_fact_run(store, store.read_load("fact_source", k), k)
-    except AmbiguousMergeError as err:
-        fact_error = err
+    # Stored, because the merge reads its source twice: to check the match and to apply it.
+    merge_fact_run(store, stored(fact, "fact-source"), k)
     gated = ["not_empty", "key_not_null"] + (["key_unique"] if gate_unique else [])
     Q.dq_gate(Q.fact_checks(store.read("silver_orders", at_or_before=k)), gated)
-    if fact_error is not None:
-        raise fact_error
     return _counts(spark, store, SILVER_TABLES, k)
 
 
@@ -148,14 +146,14 @@ def table_sizes(spark: SparkSession, store: TableStore, run_no: int) -> DataFram
     """One row: the run number and the stored silver and gold row counts as of the run.
 
     Each count is a scalar subquery over the committed snapshot, so the row is
-    computed only when read; a table not stored yet gives NULL.
+    computed only when read; a table not stored yet counts 0.
     """
     counts = []
     for t, col in zip((*SILVER_TABLES, *GOLD_TABLES), REFRESH_COLUMNS[1:]):
         if store.exists(t, run_no):
             value = store.read(t, at_or_before=run_no).select(F.count(F.lit(1))).scalar()
         else:
-            value = F.lit(None)
+            value = F.lit(0)
         counts.append(value.cast("bigint").alias(col))
     return spark.range(1).select(F.lit(run_no).cast("bigint").alias("run_no"), *counts)
 
@@ -163,18 +161,39 @@ def table_sizes(spark: SparkSession, store: TableStore, run_no: int) -> DataFram
 def scheduled_refresh_run(spark: SparkSession, store: TableStore, run: Run) -> DataFrame:
     """Bronze, silver and gold for one run, with the quality gates between stages.
 
-    A failed gate stops the run after the writes it follows. An ambiguous fact
-    merge leaves the stored fact as it was; gold is still rewritten from the
-    stored silver tables, so it always matches them, and the run then fails
-    with the merge error.
+    A failed gate or an ambiguous fact merge stops the run with an error. What it wrote
+    before stays, and the tables of later steps keep their previous state.
     """
     bronze_stage_run(spark, store, run)
-    fact_error = None
-    try:
-        silver_stage_run(spark, store, run)
-    except AmbiguousMergeError as err:
-        fact_error = err
+    silver_stage_run(spark, store, run)
     gold_stage_run(spark, store, run.run_no)
-    if fact_error is not None:
-        raise fact_error
     return table_sizes(spark, store, run.run_no)
+
+
+#: What ends a run without ending the application: the next run starts from what is stored.
+RUN_FAILURES = (AmbiguousMergeError, Q.QualityGateError)
+
+
+def withdraw_run(spark: SparkSession, store: TableStore, run_no: int, runs: Sequence[Run]) -> None:
+    """Rebuild the stored tables as if run ``run_no`` had never delivered.
+
+    All loads from that run on are withdrawn first, so readers see the state before it.
+    Then each later run's silver and gold stages are applied again, in order, from its own
+    bronze tables. A later run that fails leaves its tables as they are after the one
+    before. Reading the withdrawn load raises. Withdrawing it again changes nothing.
+    """
+    if not any(run_no in store.committed(t) for t in BRONZE_TABLES):
+        return
+    for table in (*SILVER_TABLES, *GOLD_TABLES):
+        for load in store.committed(table):
+            if load >= run_no:
+                store.withdraw(table, load)
+    for table in BRONZE_TABLES:
+        store.withdraw(table, run_no)
+    for run in sorted(runs, key=lambda r: r.run_no):
+        if run.run_no > run_no:
+            try:
+                silver_stage_run(spark, store, run)
+                gold_stage_run(spark, store, run.run_no)
+            except RUN_FAILURES:
+                pass

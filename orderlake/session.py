@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UTC = "UTC"
@@ -54,6 +54,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read back.
+
+    For rows that are used several times, and for the small side of a join whose other
+    side has hot keys: Spark splits a skewed join only if neither side is still being
+    aggregated in the same plan.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def files_state(spark: SparkSession, data_dir: str) -> int:
     """A number that changes when a file below ``data_dir`` is added, removed or rewritten.
 

@@ -106,6 +106,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed(spark, data_dir, "catalog_products")
 
 
+def catalog_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog as exported for each run, parsed like the catalog itself."""
+    return parse_fields(read_raw(spark, data_dir, "catalog_exports"), "catalog_products")
+
+
 def extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled runs: run_no, run_date, started_at."""
     return read_raw(spark, data_dir, "extract_runs").select("run_no", "run_date", "started_at")

@@ -7,7 +7,9 @@ it is a stopped or failed attempt and is never read. A reader takes the newest
 committed attempt of the highest load (at or before a requested load), which
 gives an overwrite that is atomic for readers, readable earlier states, and
 restarts that merge from the last completed load rather than from partial
-files. Stopped attempts stay on disk; nothing here deletes.
+files. An attempt that holds the ``_WITHDRAWN`` marker instead makes its load
+unreadable. Stopped attempts stay on disk. A store deletes only attempts that it
+wrote itself; those of earlier applications are left to the storage's own tools.
 """
 
 from __future__ import annotations
@@ -64,6 +66,8 @@ class TableStore:
     root: str
     _listings: dict[str, dict[int, str]] = field(default_factory=dict, init=False, repr=False)
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _written: list[str] = field(default_factory=list, init=False, repr=False)
+    _views: set[str] = field(default_factory=set, init=False, repr=False)
 
     def table_path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -95,6 +99,8 @@ class TableStore:
                 if _exists(self.spark, f"{path}/_SUCCESS"):
                     out[load] = path
                     break
+                if _exists(self.spark, f"{path}/_WITHDRAWN"):
+                    break
         return out
 
     def latest_load(self, name: str, at_or_before: int | None = None) -> int | None:
@@ -142,8 +148,7 @@ class TableStore:
                     f"{name}: new columns {df.schema.simpleString()} differ from stored "
                     f"{stored.simpleString()}"
                 )
-        stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_path(name)}/load={load:06d}/attempt={stamp}"
+        path = self._new_attempt(name, load)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -153,6 +158,41 @@ class TableStore:
             self._listings.pop(name, None)
         return path
 
+    def _new_attempt(self, name: str, load: int) -> str:
+        stamp = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_path(name)}/load={load:06d}/attempt={stamp}"
+        self._written.append(path)
+        return path
+
+    def withdraw(self, name: str, load: int) -> None:
+        """Make a load unreadable: reading it raises, and the latest state is that of the load before.
+
+        Writing the load again makes it readable again.
+        """
+        if load in self.committed(name):
+            fs, marker = _fs(self.spark, f"{self._new_attempt(name, load)}/_WITHDRAWN")
+            fs.create(marker).close()
+            self._listings.pop(name, None)
+
+    def discard_unread(self, name: str) -> list[str]:
+        """Delete the attempts of a table that no reader can see: stopped, replaced and withdrawn ones.
+
+        Returns those that another application wrote. They are kept, for their owner to delete.
+        """
+        read, left = set(self.committed(name).values()), []
+        for load_dir in _list_dirs(self.spark, self.table_path(name)):
+            folder = f"{self.table_path(name)}/{load_dir}"
+            for path in (f"{folder}/{a}" for a in _list_dirs(self.spark, folder) if a.startswith("attempt=")):
+                if path in read or _exists(self.spark, f"{path}/_WITHDRAWN"):
+                    continue
+                if path in self._written:
+                    fs, p = _fs(self.spark, path)
+                    fs.delete(p, True)
+                    self._frames.pop(path, None)
+                else:
+                    left.append(path)
+        return left
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
@@ -160,13 +200,33 @@ class TableStore:
         """Tables with a completed load."""
         return sorted(n for n in _list_dirs(self.spark, self.root) if self.committed(n))
 
-    def register_views(self, at_or_before: int | None = None, suffix: str = "") -> list[str]:
-        """Let SQL read every stored table by name, as it stands now or after an earlier load.
+    def register_views(self) -> list[str]:
+        """Let SQL read every stored table by name, and each of its loads as ``<name>_load_<N>``.
 
-        ``suffix`` keeps the views of an earlier load apart from the plain names. Tables
-        without a load that early are left out. Returns the names of the views.
+        The plain name reads the latest state. A load that never completed, or was
+        withdrawn, has no view, so a statement that names it fails instead of reading
+        another load. Returns the names of the views.
         """
-        names = [n for n in self.names() if self.exists(n, at_or_before)]
-        for name in names:
-            self.read(name, at_or_before).createOrReplaceTempView(name + suffix)
-        return [name + suffix for name in names]
+        frames = {}
+        for name in self.names():
+            frames[name] = self.read(name)
+            frames |= {f"{name}_load_{load}": self.read_load(name, load) for load in self.committed(name)}
+        for view in self._views - frames.keys():
+            self.spark.catalog.dropTempView(view)
+        for view, frame in frames.items():
+            frame.createOrReplaceTempView(view)
+        self._views = set(frames)
+        return list(frames)
+
+    def readable_loads(self) -> DataFrame:
+        """(table_name, load_no, row_count, is_latest) of everything SQL can read by name."""
+        self.register_views()
+        counts = [
+            f"SELECT '{name}' AS table_name, {load}L AS load_no, count(*) AS row_count, {load == max(loads)} AS is_latest "
+            f"FROM {name}_load_{load}"
+            for name in self.names()
+            for loads in [self.committed(name)]
+            for load in sorted(loads)
+        ]
+        nothing = "SELECT '' AS table_name, 0L AS load_no, 0L AS row_count, false AS is_latest WHERE false"
+        return self.spark.sql(" UNION ALL ".join(counts or [nothing]))

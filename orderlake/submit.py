@@ -4,7 +4,9 @@
         --tables hdfs:///lake/orders --landing hdfs:///landing/run=7
 
 Stages are ``bronze``, ``silver``, ``gold`` and ``refresh``, which runs all three. A
-failed check or merge ends the job with an error, so a scheduler can retry it.
+failed check or merge ends the job with an error and a non-zero exit status, which tells
+a scheduler not to start the run's later stages. Only ``bronze`` and ``refresh`` read
+landing files: all of one folder, or each where ``--file`` says.
 """
 
 from __future__ import annotations
@@ -35,10 +37,12 @@ def run_stage(spark: SparkSession, arguments: Sequence[str] | None = None) -> Da
     parser.add_argument("--run-date", type=dt.date.fromisoformat, required=True)
     parser.add_argument("--started-at", type=dt.datetime.fromisoformat, help="default: now, in UTC")
     parser.add_argument("--tables", required=True, help="root folder of the stored tables")
-    parser.add_argument("--landing", required=True, help="folder that holds the run's CSV files")
+    parser.add_argument("--landing", help="folder that holds the run's CSV files")
+    parser.add_argument("--file", action="append", default=[], metavar="TABLE=PATH", help="landing file of one raw table")
     given = parser.parse_args(arguments)
     started = given.started_at or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    files = {raw: f"{given.landing.rstrip('/')}/{file}" for raw, (_, file, _) in ENTITIES.items()}
+    files = {raw: f"{given.landing.rstrip('/')}/{file}" for raw, (_, file, _) in ENTITIES.items()} if given.landing else {}
+    files |= dict(f.split("=", 1) for f in given.file)
     run = stages.Run(given.run_no, given.run_date, started, files)
     return STAGES[given.stage](pin_utc(spark), TableStore(spark, given.tables), run)
 

@@ -9,6 +9,8 @@ from orderlake.jobs.extract_sql import (
     CUSTOMER_SNAPSHOTS,
     PARSED_EXTRACTS,
     PRODUCTS_DIMENSION,
+    norm,
+    s,
     with_ctes,
 )
 from tests.compare import duck
@@ -26,6 +28,13 @@ LEFT JOIN snapshots c ON c.customer_id = o.customer_id AND c.run_no = o.run_no
 LEFT JOIN products_dim p ON p.product_id = i.product_id
 LEFT JOIN pay ON pay.order_id = o.order_id AND pay.run_no = o.run_no"""
 
+#: The same with each run's own catalog export as the product dimension.
+OWN_CATALOGS = FACT_SOURCES_SQL.replace(PRODUCTS_DIMENSION, f"""
+products_dim AS (
+  SELECT run_no, {s('product_id')} AS product_id, min({norm(s('product_category_name'))}) AS product_category_name
+  FROM catalog_exports WHERE {s('product_id')} IS NOT NULL GROUP BY ALL)""").replace(
+    "p.product_id = i.product_id", "p.product_id = i.product_id AND p.run_no = i.run_no")
+
 
 def _ne(a, b):
     return None if a is None or b is None else a != b
@@ -73,22 +82,25 @@ def history(data_dir: str, standard: bool) -> list[tuple]:
     return [tuple(r) for r in dim]
 
 
-def fact_replay(data_dir: str) -> tuple[list[tuple], dict[int, list[tuple]], set[int]]:
-    """Final stored fact, the state after each completed load, and the failed loads."""
+def fact_replay(data_dir: str, sources: str = FACT_SOURCES_SQL, without: int | None = None) -> tuple[list[tuple], dict[int, list[tuple]], set[int]]:
+    """Final stored fact, the state after each completed load, and the failed loads.
+
+    ``without`` names a run to leave out.
+    """
     con = duck(data_dir)
-    rows = con.execute(FACT_SOURCES_SQL).fetchall()
-    runs = sorted({r[0] for r in con.execute("SELECT run_no FROM extract_runs").fetchall()})
+    rows = con.execute(sources).fetchall()
+    runs = sorted({r[0] for r in con.execute("SELECT run_no FROM extract_runs").fetchall()} - {without})
     src = {k: [tuple(r[1:]) for r in rows if r[0] == k] for k in runs}
     stored: list[tuple] | None = None
     states, failed = {}, set()
     for k in runs:
-        s = src[k]
+        new_rows = src[k]
         if not stored:
-            stored = list(s)
+            stored = list(new_rows)
             states[k] = list(stored)
             continue
         by_key: dict[tuple, list[tuple]] = {}
-        for r in s:
+        for r in new_rows:
             if r[0] is not None and r[2] is not None:
                 by_key.setdefault((r[0], r[2]), []).append(r)
         t_keys = {(r[0], r[2]) for r in stored if r[0] is not None and r[2] is not None}
@@ -96,7 +108,7 @@ def fact_replay(data_dir: str) -> tuple[list[tuple], dict[int, list[tuple]], set
             failed.add(k)
             continue
         new = [by_key[(r[0], r[2])][0] if (r[0], r[2]) in by_key else r for r in stored]
-        new += [r for r in s if r[0] is None or r[2] is None or (r[0], r[2]) not in t_keys]
+        new += [r for r in new_rows if r[0] is None or r[2] is None or (r[0], r[2]) not in t_keys]
         stored = new
         states[k] = list(stored)
     return stored or [], states, failed

@@ -14,6 +14,7 @@ TABLES = (
     "shop_order_items",
     "shop_payments",
     "catalog_products",
+    "catalog_exports",
     "extract_runs",
 )
 

@@ -29,9 +29,15 @@ def test_equal_revenues_share_a_rank_whatever_the_order_of_lines(spark):
     assert ranks == {"s1": 1, "s2": 1, "s3": 3}
 
 
-def test_a_city_at_the_threshold_is_left_out(spark):
-    cities = spark.createDataFrame([("at", 999.9999999999999), ("under", 999.99), (None, 0.0)], "city string, total_revenue double")
-    assert {r.city for r in low_revenue_cities(cities).collect()} == {"under", None}
+def test_low_revenue_is_judged_before_rounding(spark):
+    rows = [("at", 1000.0), ("just under", 999.9999999), ("none", None), (None, 0.0)]
+    cities = spark.createDataFrame(rows, "city string, total_revenue double")
+    assert {tuple(r) for r in low_revenue_cities(cities).collect()} == {("just under", 1000.0), (None, 0.0)}
+
+
+def test_revenue_of_very_long_prices_is_ranked(spark):
+    lines = spark.createDataFrame([("o", "p1", 1e30), ("o", "p2", 2.0)], "order_id string, product_id string, price double")
+    assert [(r.product_id, r["rank"]) for r in A.top_products_by_revenue(lines).collect()] == [("p1", 1), ("p2", 2)]
 
 
 def test_state_of_files_follows_a_rewrite(spark, tmp_path):
@@ -56,9 +62,9 @@ def test_stored_tables_by_name_and_stages_from_the_command_line(spark, tmp_path)
     assert spark.sql("SELECT count(*) FROM silver_orders").first()[0] == store.row_count("silver_orders")
     low = spark.sql("SELECT city, round(total_revenue, 2) FROM gold_customer_city WHERE total_revenue < 1000")
     assert sorted(map(str, spark_rows(low))) == sorted(map(str, spark_rows(low_revenue_cities(store.read("gold_customer_city")))))
-    assert store.register_views(at_or_before=0, suffix="_before") == []
+    assert spark.sql("SELECT count(*) FROM silver_orders_load_1").first()[0] == store.row_count("silver_orders")
     with pytest.raises(AnalysisException):
-        spark.sql("SELECT * FROM silver_orders_before").collect()
+        spark.sql("SELECT * FROM silver_orders_load_2").collect()
 
 
 def test_a_landed_file_without_rows_does_not_hold_up_later_runs(spark, tmp_path):
