@@ -172,7 +172,8 @@ def source_divergence(
     single = single.select("a.lang", "source", "item", F.expr(f"n * ({_distance('p', 'q')} - {_distance('missing', 'q')})").alias("value"))
     paths = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "p", "missing"))).alias("path"))
     paths = paths.groupBy("lang", "path").agg(F.count("*").alias("n"))
-    both = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").mapInArrow(
+    # Paths that begin alike meet in one tree; as paths are distinct, few share their first nodes.
+    both = paths.repartition("lang", F.slice("path", 1, 3)).sortWithinPartitions("lang", "path").mapInArrow(
         _tree, "lang string, source string, item string, value long"
     )
     swapped = lambda df: df.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
