@@ -122,10 +122,10 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
                 sequence_id.append(base + number)
                 offset.append(at)
                 at += length
-        packed = group.drop_columns(["group", "place"]).take(order.take(pa.array(row, pa.int64())))
-        return packed.append_column("sequence_id", pa.array(sequence_id, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
+        places = group["place"].take(order.take(pa.array(row, pa.int64())))
+        return pa.table({"place": places, "sequence_id": pa.array(sequence_id, pa.int64()), "offset": pa.array(offset, pa.int64())})
 
-    columns = [f for f in pieces.schema if f.name != "place"]
-    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in columns), "sequence_id long, offset long"])
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(pack, schema)
+    # Lengths alone are packed. The pieces with their ids only meet their places in a join, which can spill.
+    dealt = pieces.select("place", "length", F.pmod(F.xxhash64("place"), F.lit(groups)).alias("group"))
+    packed = dealt.groupBy("group").applyInArrow(pack, "place long, sequence_id long, offset long")
+    return pieces.join(packed, "place").drop("place")

@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 from orderlake.llm.words import text_slices, utf8
 
 #: Words a worker remembers; words met later are encoded each time.
-REMEMBERED_WORDS = 200_000
-_SEGMENT = 4 << 20
+REMEMBERED_WORDS = 300_000
+_SEGMENT = 2 << 20
+_TOGETHER = 2048  # words encoded in one call, whose results take far more memory than their ids
 _GAP = re.compile(rb"[ \t-\r]")
 _ONLY_LETTERS = re.compile(rb"[a-z]+").fullmatch
 
@@ -84,8 +85,10 @@ class TextEncoder:
                 new[word] = self._letters(word.decode())
             else:
                 rest.append(word)
-        encoded = self.library.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        new.update((w, self._pack(e.ids)) for w, e in zip(rest, encoded))
+        for at in range(0, len(rest), _TOGETHER):
+            some = rest[at : at + _TOGETHER]
+            encoded = self.library.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            new.update((w, self._pack(e.ids)) for w, e in zip(some, encoded))
         new.update((w, new[stem] + self._stops[w[-1:]]) for w, stem in stems.items())
         if len(self._known) < REMEMBERED_WORDS:
             self._known.update(new)
