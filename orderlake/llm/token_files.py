@@ -136,8 +136,9 @@ def read_token_files(spark: SparkSession, path: str, wanted: Collection[int] | N
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     totals = files.mapInArrow(sizes, "file string, tokens long")
-    # One row per file; names carry the number of the part.
-    order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file. Names carry the number of the part, of five digits or more.
+    part = F.regexp_extract("file", r"part-([0-9]+)[^/]*$", 1).cast("long")
+    order = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("file", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("offset"))
     found = files.mapInArrow(read, "file string, id long, before long, n_tokens long, ids binary")
-    return found.join(offsets, "file").select("id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(offsets), "file").select("id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")

@@ -182,6 +182,13 @@ def test_token_files_round_trip(spark, docs, library, tmp_path):
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (at, len(ids), ids)
         at += len(ids)
     assert {r.id for r in read_token_files(spark, str(tmp_path / "ids"), [3, 9, 1000]).collect()} == {3, 9}
+    # Files count by their number: the part after 99999 has one digit more and still comes last.
+    (tmp_path / "many").mkdir()
+    parts = [p.read_bytes() for p in sorted((tmp_path / "ids").glob("part-*"))]
+    for number, content in enumerate(parts, 100_000 - len(parts) // 2):
+        (tmp_path / "many" / f"part-{number:05d}-x.txt").write_bytes(content)
+    again = read_token_files(spark, str(tmp_path / "many")).collect()
+    assert {(r.id, r.start, bytes(r.ids)) for r in again} == {(r.id, r.start, bytes(r.ids)) for r in got}
     content = max((p.read_bytes() for p in (tmp_path / "ids").glob("part-*")), key=len)
     entries, frames, id_bytes = read_seek_table(content)
     whole = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read()
