@@ -107,28 +107,69 @@ KINDS = {
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+#: Characters of a part of a text. A piece is cut from the parts it touches, so that its
+#: cost depends on its own length and not on how far into the text it lies.
+_PART = 256
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PART}}}"), F.lit(0))
+
+
+def _piece(parts: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (exclusive) of the text that ``parts`` make up."""
+    first = F.floor(start / _PART).cast("int")
+    touched = F.slice(parts, first + 1, F.ceil(end / _PART).cast("int") - first)
+    return F.substring(F.array_join(touched, ""), start % _PART + 1, end - start)
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each value, ``add`` over it and all before it; 0 adds nothing.
+
+    Appending copies an array, so the values are taken in blocks of the square root of
+    their number: first over the blocks' totals, then within each block.
+    """
+
+    def scan(start: Column, block: Column) -> Column:
+        every = F.aggregate(block, F.array(start), lambda done, v: F.concat(done, F.array(add(F.element_at(done, -1), v))))
+        return F.slice(every, 2, F.size(block))
+
+    def over(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        first = F.sequence(F.lit(1), F.size(values), width)
+        return _bound(F.transform(first, lambda at: F.slice(values, at, width)), over_blocks)
+
+    def over_blocks(blocks: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), scan(F.lit(0), F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add))))
+        return F.flatten(F.zip_with(F.slice(before, 1, F.size(blocks)), blocks, scan))
+
+    return _bound(values, lambda v: F.when(F.size(v) > 0, over(v)).otherwise(v))
+
+
 def _spans(text: Column, name: str, kind: Kind, matches: Column) -> Column:
     """The confirmed spans of one kind. Texts between the matches give their places."""
     gaps = F.transform(F.split(text, kind.pattern, -1), F.char_length)
     moves = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda match, gap: gap + F.char_length(match))
-    ends = F.aggregate(
-        moves, F.array(F.lit(0)), lambda ends, move: F.concat(ends, F.array(F.element_at(ends, -1) + move))
-    )
-    ends = F.slice(ends, 2, F.size(matches))
+    ends = _running(moves, lambda a, b: a + b)
 
-    def span(match: Column, end: Column) -> Column:
+    def span(parts: Column, match: Column, end: Column) -> Column:
         start = end - F.char_length(match)
         near = F.lit(False)
         if kind.context:
-            before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-            near = F.lower(F.concat(before, F.substring(text, end + 1, F.lit(CONTEXT)))).rlike("|".join(kind.context))
+            before = _piece(parts, F.greatest(start - CONTEXT, F.lit(0)), start)
+            near = F.lower(F.concat(before, _piece(parts, end, end + CONTEXT))).rlike("|".join(kind.context))
         score = F.lit(kind.score) + F.when(near, _CONTEXT_WEIGHT).otherwise(0.0)
         return F.when(
             kind.valid(match),
             F.struct(F.lit(name).alias("kind"), start.alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score")),
         )
 
-    found = F.array_compact(F.zip_with(matches, ends, span))
+    found = _bound(_parts(text), lambda parts: F.array_compact(F.zip_with(matches, ends, lambda m, end: span(parts, m, end))))
     return F.filter(found, lambda s: s["score"] >= MIN_SCORE)
 
 
@@ -151,18 +192,24 @@ def with_personal_data(docs: DataFrame, column: str, kinds: dict[str, Kind] = KI
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first."""
-    spans = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, s: Column) -> Column:
-        label = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        out = F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), label)
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], out).otherwise(done["out"]).alias("out")
-        )
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def replaced(parts: Column, spans: Column, reached: Column) -> Column:
+        """``reached`` holds the furthest end up to each span, after a leading 0."""
+
+        def step(s: Column, at: Column) -> Column:
+            label = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.when(s["start"] >= at, F.concat(_piece(parts, at, s["start"]), label)).otherwise("")
+
+        out = F.zip_with(spans, F.slice(reached, 1, F.size(spans)), step)
+        return F.concat(F.array_join(out, ""), _piece(parts, F.element_at(reached, -1), F.char_length(text)))
+
+    def with_reached(parts: Column, spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return _bound(F.concat(F.array(F.lit(0)), ends), lambda reached: replaced(parts, spans, reached))
 
-    finish = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    done = _bound(_parts(text), lambda parts: _bound(ordered, lambda spans: with_reached(parts, spans)))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def masked_documents(docs: DataFrame, *, text_col: str = "text", length_col: str | None = None) -> DataFrame:

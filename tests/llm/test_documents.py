@@ -154,6 +154,17 @@ def test_masking_replaces_spans_and_updates_the_length(spark):
     assert got == {1: ("é mail [EMAIL], IBAN [IBAN].", 28), 2: ("ssn [SSN]", 9), 3: ("078-05-1120", 3), 4: (None, None)}
 
 
+def test_texts_full_of_personal_data_are_masked_in_one_pass(spark):
+    # Addresses are made up for the test. Time that grew with their square would take half an hour.
+    words = [w for i in range(50_000) for w in (f"é{i % 7}🎉" * (i % 3), f"user{i}@mail.example.com", f"10.0.{i % 256}.1")]
+    df = spark.createDataFrame([(" ".join(words),)], "text string")
+    text, found = with_personal_data(df, "found").first()
+    at = Counter((s.kind, text[s.start : s.end]) for s in found)
+    assert at == Counter(("email" if "@" in w else "ip", w) for w in words if "." in w)
+    labels = ["[EMAIL]" if "@" in w else "[IP]" if "." in w else w for w in words]
+    assert masked_documents(df).first().text == " ".join(labels)
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Account and tax numbers are made up for the test or published as examples.
     ibans = [
