@@ -8,6 +8,7 @@ constants state the same results in DuckDB SQL over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.jobs.extract_sql import (
     CURRENT_CUSTOMERS,
@@ -150,6 +151,26 @@ SELECT customer_id, count(DISTINCT order_id)::BIGINT AS orders, count(*)::BIGINT
 FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 on recency, frequency and value, the base for segments."""
+    last_run = X.extract_runs(spark, data_dir).agg(F.max("run_date")).first()[0]
+    return A.customer_rfm_scores(current_lines(spark, data_dir), F.lit(last_run).cast("date"))
+
+
+CUSTOMER_RFM_SCORES_SQL = _LINES + """, bought AS (
+  SELECT customer_id, CAST(max(purchase_ts) AS DATE) AS last_day, count(DISTINCT order_id)::BIGINT AS orders,
+         round(sum(coalesce(price, 0)), 2) AS revenue
+  FROM lines WHERE customer_id IS NOT NULL AND purchase_ts IS NOT NULL GROUP BY customer_id),
+measured AS (
+  SELECT customer_id, CAST(date_diff('day', last_day, (SELECT max(CAST(run_date AS DATE)) FROM extract_runs)) AS INTEGER)
+         AS recency_days, orders, revenue FROM bought)
+SELECT *,
+       CAST(5 - 5 * (rank() OVER (ORDER BY recency_days) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(5 - 5 * (rank() OVER (ORDER BY orders DESC) - 1) // count(*) OVER () AS INTEGER) AS orders_score,
+       CAST(5 - 5 * (rank() OVER (ORDER BY revenue DESC) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM measured"""
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 products with the highest revenue (NULL price as 0), ranked by revenue then id."""
     return A.top_products_by_revenue(current_lines(spark, data_dir), k=100)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
+
 
 def _month(ts: str = "purchase_ts"):
     return F.trunc(F.to_date(F.col(ts)), "month")
@@ -132,6 +134,64 @@ def customer_lifetime_value(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_of_each_score(rows: DataFrame, measures: dict[str, Column]) -> dict[str, dict[int, float]]:
+    """Per measure, the lowest value that still earns each score from 5 to 1.
+
+    A score is 5 less the whole fifths of all rows that hold a higher value. Rows are counted
+    by value, sorted into ranges and added up within each range and over the ranges, so no
+    task needs more than one range. At most five values per measure come back.
+    """
+    names = list(measures)
+    each = F.array(*(F.struct(F.lit(i).alias("measure"), measures[n].cast("double").alias("value")) for i, n in enumerate(names)))
+    counts = rows.select(F.inline(each)).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("copies"))
+    ranges = counts.repartitionByRange("measure", F.desc("value")).withColumn("range", F.spark_partition_id())
+    ranges = stored(ranges, "value-ranges")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda held, window: F.coalesce(F.sum(held).over(window), F.lit(0))
+    held = ranges.groupBy("range").agg(F.sum("copies").alias("held"))
+    starts = held.select("range", before("held", earlier.orderBy("range")).alias("start"))
+    total = F.lit(rows.count())
+    within = before("copies", earlier.partitionBy("range").orderBy("measure", F.desc("value")))
+    higher = F.col("start") + F.col("within") - F.col("measure") * total
+    lowest = (
+        ranges.withColumn("within", within)
+        .join(starts, "range")
+        .groupBy("measure", (5 - F.floor(5 * higher / total)).alias("score"))
+        .agg(F.min("value").alias("value"))
+    )
+    found: dict[str, dict[int, float]] = {n: {} for n in names}
+    for r in lowest.collect():
+        found[names[r.measure]][r.score] = r.value
+    return found
+
+
+def customer_rfm_scores(lines: DataFrame, as_of: Column) -> DataFrame:
+    """Per customer: recency, orders and revenue, each scored from 1 to 5 among all customers.
+
+    Recency is the number of days from the last purchase to ``as_of``; fewer are better. Equal
+    values have equal scores, and the best value has 5. Lines without a customer id or a
+    purchase time are left out.
+    """
+    customers = stored(
+        lines.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.date_diff(as_of, F.to_date(F.max("purchase_ts"))).alias("recency_days"),
+            F.count_distinct("order_id").alias("orders"),
+            F.round(F.sum(_price0()), 2).alias("revenue"),
+        ),
+        "customer-purchases",
+    )
+    measures = {"recency_score": -F.col("recency_days"), "orders_score": F.col("orders"), "revenue_score": F.col("revenue")}
+    lowest = _lowest_of_each_score(customers, measures)
+
+    def score(name: str) -> Column:
+        earned = [F.when(measures[name] >= value, points) for points, value in lowest[name].items()]
+        return F.array_max(F.array(F.lit(1), *earned)).cast("int")
+
+    return customers.withColumns({name: score(name) for name in measures})
+
+
 def top_products_by_revenue(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` products with the highest revenue, ranked 1..k.
 

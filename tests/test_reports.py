@@ -1,6 +1,10 @@
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.jobs import history, reports
+from orderlake.operators.analytics import customer_rfm_scores
 from tests.compare import assert_matches_sql
 
 REPORTS = [
@@ -12,6 +16,7 @@ REPORTS = [
     "payment_type_monthly",
     "installment_distribution",
     "customer_lifetime_value",
+    "customer_rfm_scores",
     "top_products_by_revenue",
     "top_sellers_per_category",
     "city_rank_within_state",
@@ -42,6 +47,18 @@ def test_report_matches_sql(spark, name, which, sf001, odd):
     assert_matches_sql(getattr(reports, name)(spark, d), d, getattr(reports, name.upper() + "_SQL"))
 
 
+def test_equal_customers_share_a_score(spark):
+    kind = "customer_id string, order_id string, purchase_ts timestamp, price double"
+    day = datetime(2026, 1, 1)
+    # Eight customers with one order each, two with three; everyone bought on the same day.
+    orders = [(f"c{c}", f"o{c}-{i}", day, 1.0 + c // 5) for c in range(10) for i in range(3 if c > 7 else 1)]
+    as_of = F.lit("2026-01-03").cast("date")
+    got = customer_rfm_scores(spark.createDataFrame(orders, kind), as_of).collect()
+    expected = {f"c{c}": (2, 5, 5 if c > 7 else 4, 5 if c > 7 else 4 if c > 4 else 3) for c in range(10)}
+    assert {r.customer_id: (r.recency_days, r.recency_score, r.orders_score, r.revenue_score) for r in got} == expected
+    assert customer_rfm_scores(spark.createDataFrame([], kind), as_of).collect() == []
+
+
 @pytest.mark.parametrize("name", SILVER)
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_silver_matches_sql(spark, name, which, sf001, odd):
