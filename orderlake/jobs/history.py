@@ -406,3 +406,14 @@ def fact_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
         for k in r.inputs.runs
     ]
     return reduce(DataFrame.unionAll, found)
+
+
+def order_fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows that each run added or took away, for a copy that follows without reading the whole fact.
+
+    A row with new values gives its old values with a negative and its new values with a
+    positive change. Adding up the changes to run k gives the fact stored after it.
+    """
+    store = replayed(spark, data_dir).store
+    states = {k: store.read_load("silver_orders", k).select(*FACT_COLUMNS) for k in store.committed("silver_orders")}
+    return U.changed_copies(states, ("item_revenue", "shipping_charges", "total_payment_value"))

@@ -21,7 +21,7 @@ from orderlake.jobs.extract_sql import (
 )
 from orderlake.operators import analytics as A
 from orderlake.operators.cleanse import latest_customer_rows, products_dimension
-from orderlake.operators.facts import LINE_COLUMNS, latest_payments
+from orderlake.operators.facts import LINE_COLUMNS, delivered_lines, latest_payments
 from orderlake.operators.facts import order_lines_latest as build_lines
 from orderlake.sources import extracts as X
 
@@ -326,3 +326,34 @@ SELLER_MONTHLY_REVENUE_SQL = _LINES + """
 SELECT seller_id, CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*)::BIGINT AS lines,
        count(DISTINCT order_id)::BIGINT AS orders, sum(price) AS revenue, sum(shipping_charges) AS shipping
 FROM lines GROUP BY ALL"""
+
+
+def seller_settlement_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and seller: revenue of new orders, corrections of orders sent again, and the balance.
+
+    A later run never changes the rows of an earlier one, so each can be paid out as it is.
+    """
+    orders = X.orders(spark, data_dir)
+    last_run = orders.select(F.max("run_no")).scalar()
+    return A.seller_settlement(delivered_lines(orders, X.order_items(spark, data_dir)), last_run)
+
+
+SELLER_SETTLEMENT_BY_RUN_SQL = with_ctes(PARSED_EXTRACTS) + """,
+settled AS (SELECT DISTINCT run_no AS k, order_id FROM orders_p WHERE order_id IS NOT NULL),
+firsts AS (SELECT order_id, min(k) AS first_k FROM settled GROUP BY order_id),
+latest AS (
+  SELECT r.k, s.order_id, max(s.k) AS run_no
+  FROM (SELECT DISTINCT k FROM settled) r JOIN settled s ON s.k <= r.k GROUP BY ALL),
+held AS (
+  SELECT l.k, l.order_id, i.seller_id, coalesce(i.price, 0) AS price
+  FROM latest l JOIN items_p i ON i.order_id = l.order_id AND i.run_no = l.run_no),
+changes AS (
+  SELECT h.k, h.seller_id, if(f.first_k = h.k, price, 0) AS added, if(f.first_k < h.k, price, 0) AS corrected
+  FROM held h JOIN settled s ON s.k = h.k AND s.order_id = h.order_id JOIN firsts f ON f.order_id = h.order_id
+  UNION ALL
+  SELECT s.k, h.seller_id, 0, -price FROM held h JOIN settled s ON s.k = h.k + 1 AND s.order_id = h.order_id),
+balances AS (SELECT k, seller_id, sum(price) AS balance FROM held GROUP BY ALL)
+SELECT c.k AS run_no, c.seller_id, round(sum(added), 2) AS new_revenue, round(sum(corrected), 2) AS correction,
+       round(coalesce(any_value(b.balance), 0), 2) AS balance
+FROM changes c LEFT JOIN balances b ON b.k = c.k AND b.seller_id IS NOT DISTINCT FROM c.seller_id
+GROUP BY c.k, c.seller_id"""

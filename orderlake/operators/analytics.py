@@ -381,3 +381,29 @@ def seller_monthly_revenue(lines: DataFrame) -> DataFrame:
             F.sum("shipping_charges").alias("shipping"),
         )
     )
+
+
+def seller_settlement(lines: DataFrame, last_run: Column) -> DataFrame:
+    """What each run settles with each seller: new orders, and corrections of orders sent again.
+
+    ``lines`` are those of every delivery. A delivery counts from its run until the run that
+    replaces it. The balance adds up the lines that count after a run. It isn't a running
+    total, so a mistyped huge price leaves no rounding error behind once it is corrected.
+    """
+    spans = lines.groupBy("seller_id", "run_no", "is_first", "replaced_in").agg(F.sum(_price0()).alias("amount"))
+    runs = F.explode(F.sequence("run_no", F.coalesce("replaced_in", last_run)))
+    arrives = F.col("settled_run") == F.col("run_no")
+    leaves = F.col("settled_run").eqNullSafe(F.col("replaced_in"))
+    total = lambda when: F.sum(F.when(when, F.col("amount")).otherwise(0.0))
+    return (
+        spans.withColumn("settled_run", runs)
+        .groupBy(F.col("settled_run").alias("run_no"), "seller_id")
+        .agg(
+            F.round(total(arrives & F.col("is_first")), 2).alias("new_revenue"),
+            F.round(total(arrives & ~F.col("is_first")) - total(leaves), 2).alias("correction"),
+            F.round(total(~leaves), 2).alias("balance"),
+            F.bool_or(arrives | leaves).alias("_settled"),
+        )
+        .where("_settled")
+        .drop("_settled")
+    )

@@ -7,6 +7,7 @@ in a single pass instead of looping over runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -338,3 +339,26 @@ def payment_drift(fact: DataFrame, orders: DataFrame, payments: DataFrame, toler
     return found.withColumn("status", status).where("status is not null").select(
         "order_id", "status", "file_payment", "fact_rows", "differing_rows"
     )
+
+
+def changed_copies(states: dict[int, DataFrame], amounts: Sequence[str]) -> DataFrame:
+    """How the number of copies of each distinct row changed from one stored state to the next.
+
+    ``states`` maps a run to the table stored after it; the first is compared with an empty
+    table. ``amounts`` are compared in cents. Every state is read and shuffled once, by row.
+    """
+    runs = sorted(states)
+    columns = states[runs[0]].columns
+    rows = reduce(DataFrame.unionAll, [states[k].withColumn("_run", F.lit(k)) for k in runs])
+    copies = [F.count_if(F.col("_run") == k) for k in runs]
+    changes = [
+        F.struct(F.lit(k).cast("bigint").alias("run_no"), (now - before).alias("copies_change"))
+        for k, now, before in zip(runs, copies, [F.lit(0), *copies])
+    ]
+    keys = [F.round(c, 2).alias(c) if c in amounts else F.col(c) for c in columns]
+    return (
+        rows.groupBy(*keys).agg(F.array(*changes).alias("_changes"))
+        .select(*columns, F.inline("_changes"))
+        .where("copies_change <> 0")
+        .select("run_no", *columns, "copies_change")
+    )

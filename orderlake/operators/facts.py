@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import dedup_first
@@ -88,6 +88,22 @@ def order_lines_latest(orders: DataFrame, items: DataFrame, keep: tuple[str, ...
     )
 
 
+def delivered_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The lines of every delivery of an order, not only of its latest.
+
+    ``is_first`` marks an order's first delivery; ``replaced_in`` is the run that sent the
+    order again, NULL for its latest delivery.
+    """
+    by_run = Window.partitionBy("order_id").orderBy("_run")
+    deliveries = (
+        orders.where(F.col("order_id").isNotNull()).select("order_id", F.col("run_no").alias("_run")).distinct()
+        .withColumns({"is_first": F.lag("_run").over(by_run).isNull(), "replaced_in": F.lead("_run").over(by_run)})
+    )
+    lines = items.select("order_id", "run_no", "seller_id", "price")
+    joined = deliveries.join(lines, _same_order_same_run(deliveries, lines), "inner")
+    return joined.select(deliveries.order_id, "run_no", "is_first", "replaced_in", "seller_id", "price")
+
+
 def latest_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments of each order's latest delivery, with the header's purchase time.
 

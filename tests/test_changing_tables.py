@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from orderlake.jobs import audits, history
 from orderlake.plans.erasure import FilesLeftError, erase_customers
 from orderlake.plans.monthly import MonthlyFact
+from orderlake.plans.retention import keep_latest_loads
+from orderlake.plans.rules import Rule, check_rules
 from orderlake.plans.stages import GOLD_TABLES, SILVER_TABLES, Run, scheduled_refresh_run, withdraw_run
 from orderlake.plans.submitted import SparkSubmit, run_submitted_stages
 from orderlake.sources.tables import MissingLoadError, TableStore
@@ -109,6 +111,19 @@ def test_payment_reconciliation_matches_a_plain_comparison(spark, data):
     same_rows(spark_rows(history.fact_payment_reconciliation(spark, data)), expected)
 
 
+def test_changes_of_each_run_add_up_to_the_stored_fact(spark, data):
+    states = brute.fact_replay(data)[1]
+    cents = lambda r: tuple(f"{v:.2f}" if isinstance(v, float) else v for v in r)
+    feed, copies = defaultdict(Counter), Counter()
+    for run, *row, change in spark_rows(history.order_fact_change_feed(spark, data)):
+        assert change != 0 and cents(row) not in feed[run]
+        feed[run][cents(row)] = change
+    assert set(feed) <= set(states)
+    for run, state in states.items():
+        copies.update(feed[run])
+        assert {row: n for row, n in copies.items() if n} == Counter(map(cents, rows_of(state)))
+
+
 @pytest.fixture(scope="module")
 def three_runs(tmp_path_factory):
     root = tmp_path_factory.mktemp("landing")
@@ -166,6 +181,40 @@ def test_erased_customers_are_in_no_file(spark, tmp_path, three_runs):
     assert later.read("silver_customers").where("customer_id = 'c2'").isEmpty()
 
 
+def test_old_loads_go_and_later_refreshes_are_the_same(spark, tmp_path, three_runs):
+    first, second, third = three_runs
+    store, whole = _refreshed(spark, tmp_path / "kept", [first, second]), _refreshed(spark, tmp_path / "all", three_runs)
+    report = keep_latest_loads(store, keep=1).collect()
+    assert len(report) == 22 and all(r.removed == (r.load_no == 1) for r in report)
+    assert all(r.row_count == whole.read_load(r.table_name, r.load_no).count() for r in report)
+    assert not list((tmp_path / "kept").glob("*/load=000001/attempt=*/part-*"))
+    with pytest.raises(MissingLoadError):
+        store.read_load("silver_orders", 1)
+    assert not any(r.removed for r in keep_latest_loads(store, keep=1).collect())
+    scheduled_refresh_run(spark, store, third)
+    for table in (*SILVER_TABLES, *GOLD_TABLES):
+        same_rows(spark_rows(store.read(table)), spark_rows(whole.read(table)))
+    with pytest.raises(ValueError):
+        keep_latest_loads(store, keep=0)
+
+
+def test_rules_keep_every_failing_row(spark, tmp_path):
+    store, failed = TableStore(spark, str(tmp_path / "tables")), TableStore(spark, str(tmp_path / "failed"))
+    store.write(spark.createDataFrame([("a", 1.0), ("a", -1.0), ("a", -1.0), ("A", 0.0), (None, None), (None, 2.0)], "k string, v double"), "t", 1)
+    store.write(spark.createDataFrame([("a",), (None,)], "id string"), "known", 1)
+    rules = [Rule("t", "k", "unique"), Rule("t", "k", "not_null"), Rule("t", "k", "one_of", ["A", "b"]), Rule("t", "v", "at_least", 0),
+             Rule("t", "k", "exists_in", ("known", "id")), Rule("known", "id", "unique")]
+    report = {(r.table_name, r.column_name, r.rule): (r.failed_rows, r.passed) for r in check_rules(store, failed, rules).collect()}
+    expected = [(3, False), (2, False), (3, False), (2, False), (1, False), (0, True)]
+    assert report == {(r.table, r.column, r.kind): e for r, e in zip(rules, expected)}
+    kept = failed.read("t_v_at_least").collect()
+    assert [(r.k, r.v, r.failed_rule) for r in kept] == [("a", -1.0, "v at_least")] * 2
+    with pytest.raises(ValueError):
+        check_rules(store, failed, [Rule("t", "k", "odd")])
+    with pytest.raises(ValueError):
+        check_rules(store, failed, rules[:1] * 2)
+
+
 def test_a_failed_stage_keeps_the_later_ones_from_starting(spark, tmp_path, three_runs):
     started = []
 

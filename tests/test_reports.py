@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 REPORTS = [
     "order_lines_latest",
     "seller_revenue",
+    "seller_settlement_by_run",
     "category_city_revenue",
     "state_monthly_revenue",
     "monthly_category_revenue",
