@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from orderlake.jobs import audits, history
+from orderlake.operators.merge import AmbiguousMergeError
+from orderlake.plans.backfill import backfill_purchase_dates
 from orderlake.plans.erasure import FilesLeftError, erase_customers
 from orderlake.plans.monthly import MonthlyFact
 from orderlake.plans.retention import keep_latest_loads
 from orderlake.plans.rules import Rule, check_rules
 from orderlake.plans.stages import GOLD_TABLES, SILVER_TABLES, Run, scheduled_refresh_run, withdraw_run
 from orderlake.plans.submitted import SparkSubmit, run_submitted_stages
+from orderlake.sources.csv_by_header import MissingColumnError, append_by_header, appended_rows
 from orderlake.sources.tables import MissingLoadError, TableStore
 from tests import brute
 from tests.compare import assert_matches_sql, duck, rows_of, same_rows, spark_rows
@@ -198,6 +201,40 @@ def test_old_loads_go_and_later_refreshes_are_the_same(spark, tmp_path, three_ru
         keep_latest_loads(store, keep=0)
 
 
+def test_a_backfill_brings_in_what_a_failed_merge_kept_out(spark, tmp_path, three_runs):
+    customers, items, orders, payments = _load2()
+    files = _write_run(tmp_path / "landing", 2, customers, items + "o2,p2,s2,990.00,20.00\n", orders, payments)
+    second = Run(2, dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 2), files | {"catalog_products": three_runs[0].files["catalog_products"]})
+    store = _refreshed(spark, tmp_path / "tables", three_runs[:1])
+    with pytest.raises(AmbiguousMergeError):
+        scheduled_refresh_run(spark, store, second)
+    dates = dt.date(2023, 12, 30), dt.date(2024, 1, 1)
+    report = {tuple(r) for r in backfill_purchase_dates(spark, store, *dates).collect()}
+    assert report == {(dates[0], 2, 3, 4, 1130.0, 2120.0), (dt.date(2023, 12, 31), 2, 2, 2, 70.0, 75.0), (dates[1], 1, 0, 1, 0.0, 60.0)}
+    fact = spark_rows(store.read("silver_orders"))
+    assert Counter(r[0] for r in fact) == {"o1": 2, "o2": 2, "o3": 1, "o4": 1, "o5": 1, "o7": 1}
+    assert {r.order_date: r.total_revenue for r in store.read("gold_orders").collect()}[dates[1]] == 60.0
+    again = backfill_purchase_dates(spark, store, *dates).collect()
+    assert len(again) == 3 and all(r.rows_before == r.rows_after and r.revenue_before == r.revenue_after for r in again)
+    same_rows(spark_rows(store.read("silver_orders")), fact)
+
+
+def test_fields_bind_by_header_name(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+
+    def load(run, text):
+        (tmp_path / f"{run}.csv").write_text(text)
+        append_by_header(store, str(tmp_path / f"{run}.csv"), "shop_orders", "orders", run, required=["order_id"])
+
+    load(1, "order_id,customer_id,order_purchase_timestamp,order_approved_at\no1,c1,2024-01-01 10:00:00,bad\n")
+    load(2, "CHANNEL,Order_Purchase_Timestamp,ORDER_ID\n web,2024-01-02 10:00:00,o2\n web,2024-01-02 10:00:00,o2\n")
+    with pytest.raises(MissingColumnError):
+        load(3, "id,customer_id\no3,c3\n")
+    rows = appended_rows(store, "orders").select("run_no", "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at", "channel")
+    moved = (2, "o2", None, dt.datetime(2024, 1, 2, 10), None, " web")
+    assert sorted(map(tuple, rows.collect())) == [(1, "o1", "c1", dt.datetime(2024, 1, 1, 10), None, None), moved, moved]
+
+
 def test_rules_keep_every_failing_row(spark, tmp_path):
     store, failed = TableStore(spark, str(tmp_path / "tables")), TableStore(spark, str(tmp_path / "failed"))
     store.write(spark.createDataFrame([("a", 1.0), ("a", -1.0), ("a", -1.0), ("A", 0.0), (None, None), (None, 2.0)], "k string, v double"), "t", 1)
