@@ -84,6 +84,9 @@ class SpanEncoder:
         trim = self.spec.remove_extra_whitespaces
         after_space = trim
         kept_end = 0
+        if text and not trim and self.spec.add_dummy_prefix:  # even if the map leaves nothing of the text
+            out += _MARK
+            origin += [0] * len(_MARK)
         while at < len(text):
             match = self.map.longest(text, at)
             if match:

@@ -10,6 +10,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 import zstandard
+from sentencepiece import SentencePieceNormalizer
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_toxic
@@ -19,7 +21,7 @@ from orderlake.llm.labelled import training_texts
 from orderlake.llm.packing import best_two_fit, pack_pieces, token_pieces
 from orderlake.llm.passage_quality import quality_model, quality_score
 from orderlake.llm.personal_data import KINDS, masked_documents, with_personal_data
-from orderlake.llm.piece_spans import encode_pieces, piece_digests
+from orderlake.llm.piece_spans import SpanEncoder, encode_pieces, piece_digests
 from orderlake.llm.quality_rules import quality_verdicts
 from orderlake.llm.token_counts import count_in_chunks, token_counts
 from orderlake.llm.token_files import DamagedTokenFile, read_ids, read_seek_table, read_token_files, write_token_files
@@ -256,6 +258,30 @@ def test_piece_spans_cover_the_text(docs):
     assert all(r.n_covered == len(texts[r.id].encode()) for r in piece_digests(docs, PIECES).collect())
 
 
+@pytest.mark.parametrize("trim", [True, False])
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_spans_through_a_character_map(rule, trim):
+    """The given vocabulary behind a character map of the library; texts mix mapped and plain characters."""
+    compiled = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    with open(PIECES, "rb") as file:
+        model = ModelProto.FromString(file.read())
+    model.normalizer_spec.precompiled_charsmap = compiled.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = trim
+    encoder = SpanEncoder(model.SerializeToString())
+    rng = np.random.default_rng(3)
+    parts = ["a", "B", "ß", "é", "e\u0301", "ﬁ", "①", "㍿", "Ａ", "ｶﾞ", "가", "\u1100\u1161", "\u3000", " ", "  ", "\t", "\n", "\u200b", "\xa0", "…", "🎉", "\x01"]
+    texts = ["", " ", "\u3000", *("".join(rng.choice(parts, rng.integers(1, 25))) for _ in range(2000))]
+    for text in texts:
+        assert encoder.normalise(text.encode())[0].decode() == encoder.library.normalize(text), repr(text)
+        ids, begins, ends = encoder.encode(text)
+        assert ids == encoder.library.encode(text, add_eos=True)
+        assert (begins <= ends).all() and (np.diff(begins) >= 0).all() and ends[-1] <= len(text.encode())
+    # One character of the text becomes several, and several become one.
+    normalised, origin = encoder.normalise("x㍿ e\u0301".encode())
+    assert normalised.decode() == "▁x株式会社▁é"
+    assert origin.tolist() == [0] * 4 + [1] * 12 + [4] * 3 + [5] * 2 + [8]
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up prose; insults mark toxic texts and repeated symbols mark poor ones.
     rng = np.random.default_rng(9)
