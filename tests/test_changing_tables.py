@@ -1,6 +1,7 @@
 """Stored tables that are withdrawn, erased from, kept by month or published per run."""
 
 import datetime as dt
+import threading
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -252,6 +253,23 @@ def test_rules_keep_every_failing_row(spark, tmp_path):
         check_rules(store, failed, rules[:1] * 2)
 
 
+def test_stages_of_different_runs_overlap_in_order(three_runs):
+    bronze_of_last, ended = threading.Event(), []
+
+    def submit(stage, run):
+        if (stage, run.run_no) == ("bronze", three_runs[-1].run_no):
+            bronze_of_last.set()
+        # The first run's silver stage ends only after the last run's bronze stage has started.
+        in_time = stage != "silver" or bronze_of_last.wait(20)
+        ended.append((stage, run.run_no))
+        return 0 if in_time else 1
+
+    assert {status for _, _, status in run_submitted_stages(three_runs, submit)} == {"succeeded"}
+    numbers = [run.run_no for run in three_runs]
+    assert all([n for s, n in ended if s == stage] == numbers for stage in ("bronze", "silver", "gold"))
+    assert all(ended.index(("bronze", n)) < ended.index(("silver", n)) < ended.index(("gold", n)) for n in numbers)
+
+
 def test_a_failed_stage_keeps_the_later_ones_from_starting(spark, tmp_path, three_runs):
     started = []
 
