@@ -177,7 +177,7 @@ def order_fact_count_as_of_load(spark: SparkSession, data_dir: str, load: int =
 
 def upsert_source_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, merge keys that occur more than once in the run's fact source."""
-    facts = replayed(spark, data_dir).store.read("fact_sources")
+    facts = replayed(spark, data_dir).inputs.store.read("fact_sources")
     return (
         facts.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy(F.col("run_no").cast("bigint").alias("run_no"), "order_id", "product_id")
@@ -193,7 +193,7 @@ def _gold_inputs(spark: SparkSession, data_dir: str):
 
 def _stored_gold(spark: SparkSession, data_dir: str, table: str, rows: DataFrame, key: str) -> DataFrame:
     """Overwrite a gold table (rows and schema) sorted by its key, NULL first; return it as stored."""
-    store = replayed(spark, data_dir).store
+    store = replayed(spark, data_dir).inputs.store
     store.write(M.sort_by_key(rows, key), table, latest_run(spark, data_dir), replace_schema=True)
     return store.read(table)
 
@@ -378,7 +378,7 @@ def category_revenue_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
         X.orders(spark, data_dir),
         X.order_items(spark, data_dir),
         sum_payments(X.payments(spark, data_dir), by_run=True),
-        r.store.read("customer_snapshots").select(F.col("run_no").cast("bigint").alias("run_no"), "customer_id"),
+        r.inputs.store.read("customer_snapshots").select(F.col("run_no").cast("bigint").alias("run_no"), "customer_id"),
         run_products,
         by_run=True,
     )
@@ -414,6 +414,6 @@ def order_fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     A row with new values gives its old values with a negative and its new values with a
     positive change. Adding up the changes to run k gives the fact stored after it.
     """
-    store = replayed(spark, data_dir).store
-    states = {k: store.read_load("silver_orders", k).select(*FACT_COLUMNS) for k in store.committed("silver_orders")}
+    r = replayed(spark, data_dir)
+    states = {k: r.fact_load(k).select(*FACT_COLUMNS) for k in r.fact_loads()}
     return U.changed_copies(states, ("item_revenue", "shipping_charges", "total_payment_value"))

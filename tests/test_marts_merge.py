@@ -7,6 +7,7 @@ import pytest
 from orderlake.operators import marts as M
 from orderlake.operators import quality as Q
 from orderlake.operators.merge import AmbiguousMergeError, merge_or_fail, upsert
+from orderlake.plans.replay import replay_history
 from tests.compare import rows_of, same_rows, spark_rows
 
 FACT = "order_id string, customer_id string, product_id string, item_revenue double, " \
@@ -120,3 +121,11 @@ def test_approval_delay_median_matches_brute_force(spark, seed):
     lines = spark.createDataFrame(rows, "order_id string, purchase_ts timestamp, approved_ts timestamp")
     got = {r.day.day: (r.orders, r.median_delay_hours) for r in approval_delay_by_day(lines).collect()}
     assert got == {day: (len(s), sorted(s)[math.ceil(len(s) / 2) - 1] / 3600) for day, s in delays.items()}
+
+
+def test_only_the_tables_asked_for_are_replayed(spark, sf001):
+    replay = replay_history(spark, sf001)
+    assert replay.fact().count() > 0
+    replayed = {"silver_orders", "silver_customers", "silver_customers_standard"}
+    assert replayed & set(replay.inputs.store.names()) == {"silver_orders"}
+    assert replayed <= set(replay.store.names())
