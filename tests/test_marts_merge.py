@@ -3,10 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators import marts as M
 from orderlake.operators import quality as Q
-from orderlake.operators.merge import AmbiguousMergeError, merge_or_fail, upsert
+from orderlake.operators.merge import AmbiguousMergeError, ambiguous_keys, merge_or_fail, upsert
 from orderlake.plans.replay import replay_history
 from tests.compare import rows_of, same_rows, spark_rows
 
@@ -123,6 +124,12 @@ def test_approval_delay_median_matches_brute_force(spark, seed):
     assert got == {day: (len(s), sorted(s)[math.ceil(len(s) / 2) - 1] / 3600) for day, s in delays.items()}
 
 
+def test_a_merge_check_leaves_the_target_in_place(spark):
+    source = spark.range(2_000_000).withColumn("id", F.when(F.col("id") < 2, 0).otherwise(F.col("id")))
+    plan = ambiguous_keys(spark.range(5_000_000), source, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_only_the_tables_asked_for_are_replayed(spark, sf001):
     replay = replay_history(spark, sf001)
     assert replay.fact().count() > 0
