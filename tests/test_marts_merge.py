@@ -130,6 +130,25 @@ def test_a_merge_check_leaves_the_target_in_place(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def _moved_for_join(df) -> str:
+    """The plan below the join of a gold table."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan[plan.index("Join"):]
+
+
+def test_gold_joins_move_totals_instead_of_fact_rows(spark):
+    fact = spark.createDataFrame(
+        [("o1", "c1", "p1", 1.0, 2.0, 5.0, None), ("o1", "c1", "p1", 3.0, None, 5.0, None), ("o2", "c1", None, 7.0, None, None, None)],
+        "order_id string, customer_id string, product_id string, item_revenue double, shipping_charges double, total_payment_value double, order_ts timestamp")
+    products = spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string")
+    versions = spark.createDataFrame([("c1", "BROOK"), ("c1", "CREEK")], "customer_id string, customer_city string")
+    for exact in (False, True):
+        by_category, by_city = M.gold_category(fact, products, exact=exact), M.gold_customer_city(fact, versions, exact=exact)
+        assert [tuple(r) for r in by_category.collect()] == [("toys", 4.0, 2.0, 10.0)]
+        assert sorted(map(tuple, by_city.collect())) == [("BROOK", 11.0, 2.0, 10.0), ("CREEK", 11.0, 2.0, 10.0)]
+        assert "Aggregate [product_id" in _moved_for_join(by_category) and "Aggregate [customer_id" in _moved_for_join(by_city)
+
+
 def test_only_the_tables_asked_for_are_replayed(spark, sf001):
     replay = replay_history(spark, sf001)
     assert replay.fact().count() > 0
