@@ -67,6 +67,16 @@ def test_stored_tables_by_name_and_stages_from_the_command_line(spark, tmp_path)
         spark.sql("SELECT * FROM silver_orders_load_2").collect()
 
 
+def test_views_of_another_store_do_not_stand_for_missing_loads(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path / "first")), TableStore(spark, str(tmp_path / "second"))
+    for store, load in ((first, 1), (first, 2), (second, 1)):
+        store.write(spark.range(load), "shared_name", load)
+        store.register_views()
+    assert spark.sql("SELECT * FROM shared_name_load_1").count() == 1
+    with pytest.raises(AnalysisException):
+        spark.sql("SELECT * FROM shared_name_load_2").collect()
+
+
 def test_a_landed_file_without_rows_does_not_hold_up_later_runs(spark, tmp_path):
     header = CUSTOMERS.splitlines()[0] + "\n"
     for run, text in ((1, CUSTOMERS), (2, header), (3, CUSTOMERS.replace("brook", "creek"))):
