@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.facts import FACT_COLUMNS
-from orderlake.operators.merge import check_unambiguous, upsert_with_change
+from orderlake.operators.merge import check_unambiguous, split_by_match, upsert_with_change
 from orderlake.plans.replay import FACT_KEYS
 from orderlake.sources.tables import TableStore
 
@@ -53,11 +53,14 @@ class MonthlyFact:
             rows = source.select(*FACT_COLUMNS, purchase_month().alias("month"))
             fact = self.read()
             check_unambiguous(fact, rows, FACT_KEYS)
-            left = fact.select(*FACT_KEYS, "month").join(rows.select(*FACT_KEYS), list(FACT_KEYS), "left_semi")
+            matched, others = split_by_match(fact, rows, FACT_KEYS)
+            left = matched.select(*FACT_KEYS, "month").join(rows.select(*FACT_KEYS), list(FACT_KEYS), "left_semi")
             # At most one row per calendar month.
             touched = [r.month for r in left.select("month").union(rows.select("month")).distinct().collect()]
             in_touched = F.col("month").isin([m for m in touched if m]) | (F.col("month").isNull() if None in touched else F.lit(False))
-            merged = upsert_with_change(fact.where(in_touched), rows, FACT_KEYS)
+            merged = upsert_with_change(matched.where(in_touched), rows, FACT_KEYS).unionByName(
+                others.where(in_touched).withColumn("change", F.lit("kept"))
+            )
             # Months that lose their last row are kept in the changes without one.
             months = self.store.spark.createDataFrame([(m,) for m in touched], "month date").withColumn("change", F.lit("touched"))
             self.store.write(merged.unionByName(months, allowMissingColumns=True), self._changes, run_no, replace_schema=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import marts as M
 from orderlake.operators import quality as Q
-from orderlake.operators.merge import AmbiguousMergeError, ambiguous_keys, merge_or_fail, upsert
+from orderlake.operators.merge import AmbiguousMergeError, ambiguous_keys, merge_or_fail, split_by_match, upsert
 from orderlake.plans.replay import replay_history
 from tests.compare import rows_of, same_rows, spark_rows
 
@@ -130,6 +130,34 @@ def test_a_merge_check_leaves_the_target_in_place(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def _moved(df) -> list[str]:
+    """The outputs of the plan's shuffles once it has run."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_a_merge_moves_only_the_stored_rows_that_match(spark, tmp_path):
+    ids = F.format_string("order-%d", "id").alias("order_id")
+    spark.range(50_000).select(ids, F.lit("p1").alias("product_id"), F.col("id").alias("price")).write.parquet(f"{tmp_path}/target")
+    target = spark.read.parquet(f"{tmp_path}/target")
+    sent = spark.range(49_990, 60_000).select(ids, F.lit("p1").alias("product_id"), F.lit(-1).cast("bigint").alias("price"))
+    keys = ["order_id", "product_id"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the target, more than the matches
+    try:
+        again = sent.unionAll(sent.limit(5))
+        assert ambiguous_keys(target, again, keys).count() == 5
+        assert "SortMergeJoin" not in ambiguous_keys(target, again, keys)._jdf.queryExecution().executedPlan().toString()
+        merged = merge_or_fail(target, sent, keys)
+        assert merged.where("price = -1").count() == 10_010 and merged.count() == 60_000
+        matched, others = split_by_match(target, sent, keys)
+        assert (matched.count(), others.count()) == (10, 49_990)
+        assert not _moved(matched) and not _moved(others)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _moved_for_join(df) -> str:
     """The plan below the join of a gold table."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
