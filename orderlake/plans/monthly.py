@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.facts import FACT_COLUMNS
 from orderlake.operators.merge import check_unambiguous, split_by_match, upsert_with_change
 from orderlake.plans.replay import FACT_KEYS
+from orderlake.session import PARQUET_OPTIONS
 from orderlake.sources.tables import TableStore
 
 MONTH_COLUMNS = ("run_no", "month", "rows_inserted", "rows_updated", "row_count")
@@ -77,8 +78,8 @@ class MonthlyFact:
     def _put_in_place(self, changes: DataFrame, emptied: list) -> None:
         rows = changes.where(F.col("change") != "touched").drop("change")
         # Brings each month's rows into files of even size, however large the month.
-        rows.hint("rebalance", F.col("month")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
+        rows.hint("rebalance", F.col("month")).write.mode("overwrite").options(
+            partitionOverwriteMode="dynamic", **PARQUET_OPTIONS
         ).partitionBy("month").parquet(self.path)
         for month in emptied:
             folder = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()

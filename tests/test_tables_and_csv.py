@@ -1,10 +1,12 @@
 """The table store's commit and schema rules, and the CSV reader's binding rules."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
 from orderlake.sources.csv_load import bronze_load
 from orderlake.sources.tables import MissingLoadError, SchemaMismatchError, TableStore
 
@@ -29,6 +31,14 @@ def test_store_commits_guards_and_keeps_loads(spark, tmp_path):
     assert store.read("t", at_or_before=2).count() == 2
 
 
+def test_stored_ids_take_little_more_than_their_digits_hold(spark, tmp_path):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1)
+    paths = [TableStore(spark, str(tmp_path / "tables")).write(ids, "ids", 1), *stored(ids, "ids").inputFiles()]
+    for path in (Path(p.removeprefix("file://")) for p in paths):
+        files = path.glob("part-*") if path.is_dir() else [path]
+        assert sum(f.stat().st_size for f in files) < 20_000 * 22  # 16 bytes of information each, in 32 digits
+
+
 def test_uncommitted_attempts_are_never_read(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write(spark.createDataFrame([(1,)], "id int"), "t", 1)
